@@ -104,3 +104,14 @@ def assert_same(spark_df, sql: str, folder: str, tol: float = 1e-6):
                 assert abs(a - b) <= tol * max(1.0, abs(b)), (g, w)
             else:
                 assert a == b, (g, w)
+
+
+def assert_same_sparse(spark_df, sql: str, folder: str, value_col: str = "value", tol: float = 1e-6):
+    """Row counts agree, and the rows with a non-NULL value agree exactly."""
+    from pyspark.sql import functions as F
+    con = duck(folder)
+    n_want = con.execute(f"SELECT count(*) FROM ({sql})").fetchone()[0]
+    assert spark_df.count() == n_want
+    cols = spark_df.columns
+    nn = spark_df.where(F.col(value_col).isNotNull())
+    assert_same(nn, f"SELECT {', '.join(cols)} FROM ({sql}) WHERE {value_col} IS NOT NULL", folder, tol)
