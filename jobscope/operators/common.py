@@ -59,3 +59,32 @@ def ranked(df: DataFrame, part: list[str], order: list[Column | str], chunk: Col
     inner = Window.partitionBy(*part, "_chunk").orderBy(*order)
     return (joined.withColumn(name, F.row_number().over(inner) - 1 + F.col("_offset"))
             .drop("_chunk", "_offset"))
+
+
+def running_sums(df: DataFrame, part: list[str], order: list[Column | str], chunk: Column,
+                 values: dict[str, Column], inclusive: bool = True) -> DataFrame:
+    """Add a running total of each ``values`` expression within ``part`` by ``order``.
+
+    Works like :func:`ranked`: rows are cut into ``chunk`` ranges (``chunk``
+    must not decrease along ``order``), each chunk is summed on its own, and a
+    small aggregate of chunk totals gives each chunk its starting offsets. A
+    group of any size is spread over as many tasks as it has chunks. With
+    ``inclusive`` a row's own value is part of its total; otherwise only the
+    rows before it count.
+    """
+    keyed = df.withColumn("_chunk", chunk)
+    for name, expr in values.items():
+        keyed = keyed.withColumn(f"_v_{name}", expr)
+    totals = keyed.groupBy(*part, "_chunk").agg(
+        *[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in values])
+    w = Window.partitionBy(*part).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*part, "_chunk", *[
+        F.coalesce(F.sum(f"_t_{name}").over(w), F.lit(0)).alias(f"_o_{name}") for name in values])
+    joined = join_null_safe(keyed, offsets, part + ["_chunk"])
+    upper = Window.currentRow if inclusive else -1
+    inner = (Window.partitionBy(*part, "_chunk").orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, upper))
+    for name in values:
+        joined = joined.withColumn(
+            name, F.coalesce(F.sum(f"_v_{name}").over(inner), F.lit(0)) + F.col(f"_o_{name}"))
+    return joined.drop("_chunk", *[f"_v_{n}" for n in values], *[f"_o_{n}" for n in values])
