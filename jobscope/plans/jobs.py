@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobscope.operators import attribution as att
 from jobscope.operators import jobs as J
+from jobscope.operators import joblog as JL
 from jobscope.operators import readings as R
 from jobscope.sources.tables import Tables
 
@@ -125,3 +126,41 @@ SELECT * EXCLUDE (rk) FROM (
          (end_time IS NOT NULL) DESC, (coalesce(state, '') <> 'RUNNING') DESC) AS rk
   FROM job_records) WHERE rk = 1
 """
+
+
+def read_job_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The anomalous-job log, one row per logged job."""
+    return JL.read_job_log(Tables(spark, folder).job_log)
+
+
+def label_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Admitted jobs labelled 1 when the anomaly log lists them, else 0."""
+    return JL.label_jobs(admitted(spark, folder), read_job_log(spark, folder))
+
+
+READ_JOB_LOG_SQL = r"""
+WITH l AS (SELECT line_no, trim(line) AS line FROM job_log
+           WHERE starts_with(trim(line), 'JOBID:')
+             AND regexp_matches(trim(line), '^JOBID:\s*([0-9]+)\s*-\s*([0-9]{2}/[0-9]{2}/[0-9]{4})\s*-\s*([0-9]{2}:[0-9]{2})\s*-\s*(.*)$')),
+p AS (SELECT line_no, line,
+             regexp_extract(line, '^JOBID:\s*([0-9]+)\s*-\s*([0-9]{2}/[0-9]{2}/[0-9]{4})\s*-\s*([0-9]{2}:[0-9]{2})\s*-\s*(.*)$',
+                            ['id', 'd', 't', 'x']) AS m FROM l),
+q AS (SELECT line_no, line, CAST(m.id AS BIGINT) AS job_id,
+             try_strptime(m.d || ' ' || m.t, '%d/%m/%Y %H:%M') AS started, trim(m.x) AS x FROM p),
+r AS (SELECT line_no, job_id, started,
+             regexp_extract(x, '^(\S+)', 1) AS workload,
+             nullif(trim(regexp_extract(regexp_extract(x, '^(\S+)\s*(.*)$', 2), '^([^(\[]*)', 1)), '') AS args,
+             CASE WHEN regexp_matches(x, '\([^)]*\)') THEN regexp_extract(x, '\(([^)]*)\)', 1) END AS allocation,
+             contains(line, '[exec < 5min]') AS short FROM q)
+SELECT job_id, arg_min_null(started, line_no) AS started, arg_min_null(workload, line_no) AS workload,
+       arg_min_null(args, line_no) AS args, arg_min_null(allocation, line_no) AS allocation,
+       arg_min_null(short, line_no) AS short
+FROM r GROUP BY job_id
+"""
+
+LABEL_JOBS_SQL = f"""
+WITH a AS (SELECT DISTINCT job_id FROM ({ADMITTED_JOBS_SQL})), g AS ({READ_JOB_LOG_SQL})
+SELECT a.job_id, CASE WHEN g.job_id IS NULL THEN 0 ELSE 1 END AS label, g.workload,
+       g.started AS logged_start
+FROM a LEFT JOIN g USING (job_id)
+"""
