@@ -42,7 +42,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str
 
 
 def ranked(df: DataFrame, part: list[str], order: list[Column | str], chunk: Column,
-           name: str = "pos") -> DataFrame:
+           name: str = "pos", limit: int | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row within ``part`` by ``order``.
 
     A plain window would put a whole partition group in one task. Here rows are
@@ -50,15 +50,21 @@ def ranked(df: DataFrame, part: list[str], order: list[Column | str], chunk: Col
     column, so chunk order agrees with row order); each chunk is numbered on
     its own, and chunks are offset by the row counts of earlier chunks, which
     come from a small aggregate. No task holds more than one chunk of a group.
+    With ``limit`` only rows at positions below it are kept, and chunks that
+    start at or beyond it are dropped before any row is numbered.
     """
     keyed = df.withColumn("_chunk", chunk)
     counts = keyed.groupBy(*part, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*part).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    if limit is not None:
+        offsets = offsets.where(F.col("_offset") < limit)
     joined = join_null_safe(keyed, offsets, part + ["_chunk"])
     inner = Window.partitionBy(*part, "_chunk").orderBy(*order)
-    return (joined.withColumn(name, F.row_number().over(inner) - 1 + F.col("_offset"))
-            .drop("_chunk", "_offset"))
+    out = joined.withColumn(name, F.row_number().over(inner) - 1 + F.col("_offset"))
+    if limit is not None:
+        out = out.where(F.col(name) < limit)
+    return out.drop("_chunk", "_offset")
 
 
 def running_sums(df: DataFrame, part: list[str], order: list[Column | str], chunk: Column,
