@@ -106,7 +106,8 @@ def assert_same(spark_df, sql: str, folder: str, tol: float = 1e-6):
         assert len(g) == len(w)
         for a, b in zip(g, w):
             if isinstance(a, float) and isinstance(b, float):
-                assert abs(a - b) <= tol * max(1.0, abs(b)), (g, w)
+                # Both sides were rounded to 6 places, so allow one rounding quantum.
+                assert abs(a - b) <= tol * max(1.0, abs(b)) + 1e-6, (g, w)
             else:
                 assert a == b, (g, w)
 
