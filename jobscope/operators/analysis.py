@@ -19,9 +19,10 @@ from jobscope.functions.timeutil import millis_to_ts
 from jobscope.functions.values import parse_value
 
 
-def tagged_metrics(readings: DataFrame) -> DataFrame:
-    """Metrics that carry component tags on any reading."""
-    return readings.where(F.col("cmp").isNotNull()).select("metric").distinct()
+def tagged_metrics(catalog_rows: DataFrame) -> DataFrame:
+    """Metrics the catalog lists with component tags. Taken from the small
+    catalog, so the readings are scanned only once."""
+    return catalog_rows.where(F.col("kind") == "tagged").select("metric").distinct()
 
 
 def long_matrix(kept: DataFrame, tagged: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobscope.operators import analysis as A
 from jobscope.operators import readings as R
+from jobscope.operators.catalog import read_catalog
+from jobscope.plans.catalog import CATALOG_ROWS_SQL
 from jobscope.plans.jobs import PARSED_VALUE_SQL
 from jobscope.plans.readings import EXCLUDE_FOR_ANALYSIS_SQL
 from jobscope.session import run_folder
@@ -18,8 +20,9 @@ REPORT_SCHEMA = "component int, feature string, var_pct double, loading double"
 
 def long_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Mean valid reading of each untagged metric per compute node and UTC hour."""
-    readings = Tables(spark, folder).sensor_readings
-    return A.long_matrix(R.exclude_for_analysis(readings), A.tagged_metrics(readings))
+    t = Tables(spark, folder)
+    tagged = A.tagged_metrics(read_catalog(t.sensor_catalog))
+    return A.long_matrix(R.exclude_for_analysis(t.sensor_readings), tagged)
 
 
 def standardize_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +56,7 @@ def pca_report(spark: SparkSession, folder: str, out: str | None = None) -> Data
 #: The analysis matrix in long form.
 LONG_MATRIX_SQL = f"""
 WITH r AS ({EXCLUDE_FOR_ANALYSIS_SQL}),
-tagged AS (SELECT DISTINCT metric FROM sensor_readings WHERE cmp IS NOT NULL),
+tagged AS (SELECT DISTINCT metric FROM ({CATALOG_ROWS_SQL}) WHERE kind = 'tagged'),
 c AS (SELECT node_id, date_trunc('hour', make_timestamptz(epoch_ms * 1000)) AS hour, metric AS feature,
              {PARSED_VALUE_SQL.format(c='value')} AS v
       FROM r WHERE metric NOT IN (SELECT metric FROM tagged))
