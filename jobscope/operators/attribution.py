@@ -80,6 +80,23 @@ def job_sensor_summary(attributed: DataFrame) -> DataFrame:
     )
 
 
+def job_sensor_hourly(compute: DataFrame, allocations: DataFrame,
+                      bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """Per job, node, metric and hour of the run (``run_hour``, from 0 at the
+    job's start): count, valid count, min, max and mean, to see where in a
+    job's life a sensor changed. A partial aggregate, like the job summary."""
+    iv = allocations.select("job_id", "node_id", "start_ts", "end_ts")
+    joined = interval_join(compute, iv, ["node_id"], "ts", bucket_ms=bucket_ms)
+    hour = F.floor((F.unix_micros("ts") - F.unix_micros("start_ts")) / F.lit(3_600_000_000)).cast("int")
+    return joined.groupBy("job_id", "node_id", "metric", hour.alias("run_hour")).agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.count("value").alias("valid"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"),
+    )
+
+
 def reading_quantiles(attributed: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile per job and metric.
 

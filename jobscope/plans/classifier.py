@@ -14,7 +14,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.models import tcn
 from jobscope.models import training as TR
 from jobscope.operators import datasets as D
 from jobscope.operators import evaluation as E
@@ -136,9 +135,9 @@ def oversampling_validation(spark: SparkSession, folder: str, epochs: int = CHEC
     predicted = E.predict_labels(scores).persist()
     E.running_accuracy(predicted).write.mode("overwrite").parquet(os.path.join(out, "running_accuracy"))
     E.misclassified_counts(predicted).write.mode("overwrite").parquet(os.path.join(out, "misclassified"))
-    result = E.accuracy_by_origin(predicted).select("origin", "series", "accuracy")
+    predicted.unpersist()
     split.unpersist()
-    return result
+    return E.accuracy_by_origin(E.predict_labels(scores)).select("origin", "series", "accuracy")
 
 
 def assemble_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,7 +164,3 @@ def job_anomaly_scores(spark: SparkSession, folder: str, epochs: int = EPOCHS) -
                          [F.col("score").desc_nulls_last(), F.col("job_id")], chunk, name="rank")
     return ranked_jobs.select("job_id", "label", "nodes", "top_node", "score",
                               (F.col("rank") + 1).cast("int").alias("rank"))
-
-
-__all__ = ["fit_sequence_classifier", "score_sequences", "classification_experiment",
-           "oversampling_validation", "assemble_sequences", "job_anomaly_scores", "tcn"]

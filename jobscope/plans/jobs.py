@@ -48,6 +48,12 @@ def job_sensor_summary(spark: SparkSession, folder: str) -> DataFrame:
     return att.job_sensor_summary(attributed(spark, folder))
 
 
+def job_sensor_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job, node, metric and hour of the run: count, valid, min, max, mean."""
+    t = Tables(spark, folder)
+    return att.job_sensor_hourly(R.compute_readings(t.sensor_readings), monitored(spark, folder))
+
+
 def reading_quantiles_per_job(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 95th percentile per job and metric."""
     return att.reading_quantiles(attributed(spark, folder))
@@ -109,6 +115,20 @@ SELECT r.seq, m.job_id, r.node_id, r.metric, r.cmp, r.occ, r.id, r.rate, r.ts, r
 FROM r JOIN m ON r.node_id = m.node_id AND r.ts >= m.start_ts AND r.ts < m.end_ts
 """
 
+JOB_SENSOR_HOURLY_SQL = f"""
+WITH m AS ({MONITORED_ALLOCATIONS_SQL}),
+r AS (SELECT CAST(regexp_extract(node, '^node([0-9]+)$', 1) AS BIGINT) AS node_id,
+             metric, make_timestamptz(epoch_ms * 1000) AS ts,
+             {PARSED_VALUE_SQL.format(c='value')} AS value
+      FROM sensor_readings WHERE regexp_matches(node, '^node[0-9]+$'))
+SELECT m.job_id, r.node_id, r.metric,
+       CAST(floor(date_diff('microsecond', m.start_ts, r.ts) / 3600000000.0) AS INTEGER) AS run_hour,
+       count(*) AS samples, count(r.value) AS valid, min(r.value) AS min_value,
+       max(r.value) AS max_value, avg(r.value) AS mean_value
+FROM r JOIN m ON r.node_id = m.node_id AND r.ts >= m.start_ts AND r.ts < m.end_ts
+GROUP BY ALL
+"""
+
 JOB_SENSOR_SUMMARY_SQL = f"""
 SELECT job_id, node_id, metric, count(*) AS samples, count(value) AS valid,
        min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from jobscope.operators import grid as G
 from jobscope.plans import features as P
-from tests.conftest import assert_same, assert_same_sparse
+from tests.conftest import assert_same_sparse
 
 
 def test_align_and_rollups_match_sql(spark, sf0001):

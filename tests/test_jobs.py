@@ -94,3 +94,13 @@ def test_bucketed_join_equals_plain_join(spark, sf001):
                       & (comp.ts < allocs.end_ts)).select("seq", "job_id")
     assert a.exceptAll(plain).count() == 0 and plain.exceptAll(a).count() == 0
     assert b.exceptAll(plain).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_hourly_summary_matches_sql(spark, which, request):
+    folder = request.getfixturevalue(which)
+    got = P.job_sensor_hourly(spark, folder)
+    assert_same(got, P.JOB_SENSOR_HOURLY_SQL, folder)
+    totals = got.groupBy("job_id", "node_id", "metric").agg(F.sum("samples").alias("samples"))
+    summary = P.job_sensor_summary(spark, folder).select("job_id", "node_id", "metric", "samples")
+    assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, summary.collect()))
