@@ -4,14 +4,14 @@ The matrix has one row per compute node and UTC hour and one column per
 untagged metric: the mean of that metric's valid readings in the hour. It is
 built as a grouped aggregate in long form (partial per task), standardised
 column by column with statistics from one small aggregate, and widened once
-with a fixed feature list. Principal components come from MLlib's PCA, which
-sums the covariance matrix across tasks and decomposes only the small
-``d x d`` result on the driver.
+with a fixed feature list. Principal components come from the covariance
+matrix, summed across tasks in one aggregate; only the small ``d x d`` result
+is decomposed on the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import PCA, VectorAssembler
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,45 +45,76 @@ def standardize_long(long: DataFrame) -> DataFrame:
     return long.join(F.broadcast(stats), "feature").withColumn("z", z).drop("_m", "_sd", "_flat")
 
 
-def wide_matrix(long: DataFrame, features: list[str]) -> DataFrame:
-    """One row per (node_id, hour) and one column per feature; rows with any
-    missing cell are dropped."""
-    wide = long.groupBy("node_id", "hour").pivot("feature", features).agg(F.first("value"))
-    return wide.dropna(subset=features)
+def complete_rows(long: DataFrame, features: list[str]) -> DataFrame:
+    """The long matrix restricted to (node_id, hour) rows that have a value
+    for every feature; rows with any missing cell are dropped."""
+    full = (long.where(F.col("feature").isin(features)).groupBy("node_id", "hour")
+            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == len(features)))
+    return long.join(full.select("node_id", "hour"), ["node_id", "hour"], "left_semi")
 
 
-def standardize_columns(wide: DataFrame, features: list[str]) -> DataFrame:
-    """Each feature column standardised over the table (population deviation,
-    a constant column becomes 0)."""
-    aggs = []
-    for f in features:
-        aggs += [F.avg(f).alias(f"m_{f}"), F.stddev_pop(f).alias(f"s_{f}"),
-                 (F.min(f) == F.max(f)).alias(f"c_{f}")]
-    stats = wide.agg(*aggs)
-    joined = wide.withColumn("_k", F.lit(0)).join(F.broadcast(stats.withColumn("_k", F.lit(0))), "_k")
-    return joined.select("node_id", "hour", *[
-        F.when(F.col(f"c_{f}"), F.lit(0.0)).otherwise((F.col(f) - F.col(f"m_{f}")) / F.col(f"s_{f}"))
-        .alias(f) for f in features])
+def wide_matrix(long: DataFrame, features: list[str], value: str = "value") -> DataFrame:
+    """One row per (node_id, hour) and one column per feature, by one
+    conditional aggregate over the given feature list."""
+    return long.groupBy("node_id", "hour").agg(*[
+        F.max(F.when(F.col("feature") == f, F.col(value))).alias(f) for f in features])
+
+
+def standardized_matrix(long: DataFrame, features: list[str]) -> DataFrame:
+    """The complete rows of the matrix with every column standardised over
+    the table (population deviation, a constant column becomes 0), wide.
+
+    Standardising in long form needs one small aggregate per feature and a
+    broadcast join on the feature name; the matrix is widened last.
+    """
+    z = standardize_long(complete_rows(long, features))
+    return wide_matrix(z, features, "z")
+
+
+def covariance(wide: DataFrame, features: list[str]) -> np.ndarray:
+    """Sample covariance matrix of the feature columns, from one aggregate.
+
+    The table reduces to its row count, column sums and the ``d (d + 1) / 2``
+    sums of products in a single partial aggregate; only those numbers reach
+    the driver, whatever the row count.
+    """
+    d = len(features)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(f).alias(f"s{i}") for i, f in enumerate(features)]
+    aggs += [F.sum(F.col(features[i]) * F.col(features[j])).alias(f"p{i}_{j}")
+             for i in range(d) for j in range(i, d)]
+    row = wide.agg(*aggs).first()
+    n = row["n"]
+    sums = np.array([row[f"s{i}"] or 0.0 for i in range(d)])
+    cov = np.zeros((d, d))
+    for i in range(d):
+        for j in range(i, d):
+            c = ((row[f"p{i}_{j}"] or 0.0) - sums[i] * sums[j] / n) / max(n - 1, 1)
+            cov[i, j] = cov[j, i] = c
+    return cov
 
 
 def pca_report(standardized: DataFrame, features: list[str]) -> DataFrame:
     """``component, feature, var_pct, loading`` for every component.
 
-    Components are ordered by falling variance; each is signed so that its
-    largest-magnitude loading is positive. ``var_pct`` is the component's share
-    of the total variance in percent, rounded to two places.
+    Components are the eigenvectors of the covariance matrix, ordered by
+    falling variance; each is signed so that its largest-magnitude loading is
+    positive. ``var_pct`` is the component's share of the total variance in
+    percent, rounded to two places. The covariance comes from one distributed
+    aggregate; only the ``d x d`` matrix is decomposed on the driver.
     """
     spark: SparkSession = standardized.sparkSession
     d = len(features)
-    vec = VectorAssembler(inputCols=features, outputCol="x").transform(standardized).select("x")
-    model = PCA(k=d, inputCol="x", outputCol="pc").fit(vec)
-    pc = model.pc.toArray()
-    ratios = [float(r) for r in model.explainedVariance.toArray()]
+    values, vectors = np.linalg.eigh(covariance(standardized, features))
+    order = np.argsort(values)[::-1]
+    values, vectors = values[order], vectors[:, order]
+    total = float(values.sum())
     rows = []
     for c in range(d):
-        col = [float(pc[i, c]) for i in range(d)]
+        col = [float(vectors[i, c]) for i in range(d)]
         top = max(range(d), key=lambda i: abs(col[i]))
         sign = -1.0 if col[top] < 0 else 1.0
+        share = float(values[c]) / total if total > 0 else 0.0
         for i, f in enumerate(features):
-            rows.append((c + 1, f, round(100.0 * ratios[c], 2), sign * col[i]))
+            rows.append((c + 1, f, round(100.0 * share, 2), sign * col[i]))
     return spark.createDataFrame(rows, "component int, feature string, var_pct double, loading double")

@@ -39,8 +39,7 @@ def principal_components(spark: SparkSession, folder: str) -> DataFrame:
     """Explained variance and loadings of each principal component."""
     long = long_matrix(spark, folder)
     features = feature_list(long)
-    wide = A.standardize_columns(A.wide_matrix(long, features), features)
-    return A.pca_report(wide, features)
+    return A.pca_report(A.standardized_matrix(long, features), features)
 
 
 def pca_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -44,7 +44,7 @@ def _keyed(df: DataFrame, prefix: str, id_col: str) -> DataFrame:
 
 def real_split(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed sequences with their stratified train/test assignment."""
-    seqs = SP.read_sequences(spark, folder)
+    seqs = SP.sequences_of(spark, folder)
     capped = D.shuffle_and_cap(seqs, SP.CAP_PER_LABEL, SP.SEED).withColumn("origin", F.lit("real"))
     return D.split_fraction(capped, ["label", "origin"], ["rank"], SP.TRAIN_FRACTION)
 
@@ -68,7 +68,7 @@ def fit_sequence_classifier(spark: SparkSession, folder: str, epochs: int = EPOC
 def score_sequences(spark: SparkSession, folder: str, epochs: int = EPOCHS) -> DataFrame:
     """Train on the stratified split, then score every parsed sequence."""
     weights, _ = train_real(spark, folder, epochs)
-    seqs = _keyed(prepared(SP.read_sequences(spark, folder)), "", "row_no")
+    seqs = _keyed(prepared(SP.sequences_of(spark, folder)), "", "row_no")
     scored = TR.score(seqs, weights)
     return scored.select(F.col("key").cast("bigint").alias("row_no"), "label",
                          F.col("prob").alias("score"))
@@ -109,7 +109,7 @@ def oversampling_validation(spark: SparkSession, folder: str, epochs: int = CHEC
     """Train on real series only and compare accuracy on real and synthetic
     test series; running accuracy and errors per label are written too."""
     out = out or run_folder(spark, "oversampling-check")
-    seqs = SP.read_sequences(spark, folder)
+    seqs = SP.sequences_of(spark, folder)
     capped = D.shuffle_and_cap(seqs, SP.CAP_PER_LABEL, SP.SEED)
     split = D.head_tail_split(capped, CHECK_HEAD, CHECK_TAIL).persist()
     train_rows = split.where("split = 'train'")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobscope.operators import attribution as att
 from jobscope.operators import jobs as J
 from jobscope.operators import joblog as JL
 from jobscope.operators import readings as R
+from jobscope.session import run_folder
 from jobscope.sources.tables import Tables
 
 
@@ -32,9 +36,26 @@ def jobs_started_in_window(spark: SparkSession, folder: str, start: str = "2024-
     return J.jobs_started_in(Tables(spark, folder).job_records, start, stop)
 
 
-def merge_job_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """The current job table: each job's latest, most finished snapshot."""
-    return J.latest_snapshots(Tables(spark, folder).job_records)
+def merge_job_snapshots(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge each day's snapshot, in day order, into the current job table.
+
+    Every day writes a new version of the table under ``out`` (a new run
+    folder by default) from the previous version and that day's snapshot; a
+    job's latest, most finished snapshot wins. The merge is order- and
+    batch-independent, so rerunning a day changes nothing. The list of
+    snapshot days is a short calendar and is collected.
+    """
+    out = out or run_folder(spark, "jobs")
+    jobs = Tables(spark, folder).job_records
+    days = sorted(r.d for r in jobs.select(F.col("snapshot_day").alias("d")).distinct().collect()
+                  if r.d is not None)
+    current = None
+    for i, day in enumerate(days):
+        merged = J.merge_snapshots(current, jobs.where(F.col("snapshot_day") == F.lit(day)))
+        path = os.path.join(out, "current", f"version={i:05d}")
+        merged.write.mode("overwrite").parquet(path)
+        current = spark.read.schema(jobs.schema).parquet(path)
+    return current if current is not None else J.latest_snapshots(jobs)
 
 
 def attributed(spark: SparkSession, folder: str) -> DataFrame:

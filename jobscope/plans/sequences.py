@@ -32,7 +32,7 @@ def parsed_sequences(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     return S.read_sequences(Tables(spark, folder).labelled_sequences, FEATURES)
 
 
-def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
+def sequences_of(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled sequences parsed into matrices; rows that fail are left out."""
     return parsed_sequences(spark, folder)[0]
 
@@ -46,6 +46,12 @@ def read_sequences_with_quarantine(spark: SparkSession, folder: str, out: str |
     return good
 
 
+def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the labelled sequences, quarantining rows that fail with their
+    reason under a new run folder, and return the parsed sequences."""
+    return read_sequences_with_quarantine(spark, folder)
+
+
 def read_sequence_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Sequences in the wrapped ``(label, matrix)`` text form."""
     return S.read_sequence_lines(Tables(spark, folder).sequence_lines)
@@ -53,62 +59,62 @@ def read_sequence_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def take_first_features(spark: SparkSession, folder: str) -> DataFrame:
     """The first 18 features of every step."""
-    return S.take_dims(read_sequences(spark, folder), FEATURES).select("row_no", "label", "steps", "points")
+    return S.take_dims(sequences_of(spark, folder), FEATURES).select("row_no", "label", "steps", "points")
 
 
 def standardize_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Each series z-scored feature by feature over its own steps, in long form."""
-    seqs = S.take_dims(read_sequences(spark, folder), FEATURES)
+    seqs = S.take_dims(sequences_of(spark, folder), FEATURES)
     return S.standardize_sequences(seqs)
 
 
 def length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Series per label and 60-step length bucket, empty buckets included."""
-    return S.length_histogram(read_sequences(spark, folder), WINDOW_SIZE)
+    return S.length_histogram(sequences_of(spark, folder), WINDOW_SIZE)
 
 
 def rank_by_length(spark: SparkSession, folder: str) -> DataFrame:
     """Position of each series by length within its label and bucket."""
-    return S.rank_by_length(read_sequences(spark, folder), WINDOW_SIZE).select(
+    return S.rank_by_length(sequences_of(spark, folder), WINDOW_SIZE).select(
         "row_no", "label", "bucket", "steps", "pos", "bucket_longest")
 
 
 def sequence_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """Mean point of each series."""
-    return S.centroids(read_sequences(spark, folder))
+    return S.centroids(sequences_of(spark, folder))
 
 
 def moving_average(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing three-step moving average of each series, in long form."""
-    return S.moving_average(read_sequences(spark, folder), SMOOTHING)
+    return S.moving_average(sequences_of(spark, folder), SMOOTHING)
 
 
 def accumulate_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Each series rebuilt from its changes rounded to four decimals."""
-    seqs = read_sequences(spark, folder).select("row_no", "points").repartition("row_no")
+    seqs = sequences_of(spark, folder).select("row_no", "points").repartition("row_no")
     return S.accumulate_deltas(S.explode_points(seqs, ["row_no"]), ["row_no"]) \
         .select("row_no", "step", "axis", "value")
 
 
 def blend_points(spark: SparkSession, folder: str) -> DataFrame:
     """Midpoints of consecutive steps."""
-    return S.blend_points(read_sequences(spark, folder), 0.5)
+    return S.blend_points(sequences_of(spark, folder), 0.5)
 
 
 def bucket_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per label and length bucket: counts, range of axis 0 and the longest series."""
-    return S.bucket_profile(read_sequences(spark, folder), WINDOW_SIZE, 0)
+    return S.bucket_profile(sequences_of(spark, folder), WINDOW_SIZE, 0)
 
 
 def shuffle_and_cap(spark: SparkSession, folder: str) -> DataFrame:
     """A seeded shuffle keeping at most 2,500 series per label."""
-    return D.shuffle_and_cap(read_sequences(spark, folder), CAP_PER_LABEL, SEED).select(
+    return D.shuffle_and_cap(sequences_of(spark, folder), CAP_PER_LABEL, SEED).select(
         "row_no", "label", "rank")
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """The first 80% of each label (in shuffled order) train, the rest test."""
-    capped = D.shuffle_and_cap(read_sequences(spark, folder), CAP_PER_LABEL, SEED) \
+    capped = D.shuffle_and_cap(sequences_of(spark, folder), CAP_PER_LABEL, SEED) \
         .withColumn("origin", F.lit("real"))
     return D.split_fraction(capped, ["label", "origin"], ["rank"], TRAIN_FRACTION).select(
         "row_no", "label", "origin", "split")
@@ -116,7 +122,7 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def head_tail_split(spark: SparkSession, folder: str) -> DataFrame:
     """The first 66 of each shuffled label train, the last 22 test."""
-    capped = D.shuffle_and_cap(read_sequences(spark, folder), CAP_PER_LABEL, SEED)
+    capped = D.shuffle_and_cap(sequences_of(spark, folder), CAP_PER_LABEL, SEED)
     return D.head_tail_split(capped, 66, 22).select("row_no", "label", "split")
 
 
@@ -126,7 +132,7 @@ def class_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anomalous_donors(spark: SparkSession, folder: str) -> DataFrame:
-    return read_sequences(spark, folder).where((F.col("label") == 1) & (F.col("steps") > 0))
+    return sequences_of(spark, folder).where((F.col("label") == 1) & (F.col("steps") > 0))
 
 
 def sample_lengths(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,18 +153,18 @@ def warp_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def jitter_relative(spark: SparkSession, folder: str) -> DataFrame:
     """Every point after the first moved by 1% of itself in a random direction."""
-    seqs = read_sequences(spark, folder)
+    seqs = sequences_of(spark, folder)
     return O.jittered_steps(seqs, O.jitter_relative_points(F.col("points"), F.col("row_no"),
                                                            JITTER_RADIUS, SEED))
 
 
 def jitter_unit_ball(spark: SparkSession, folder: str) -> DataFrame:
     """Every point after the first moved by a uniform draw from the unit ball."""
-    seqs = read_sequences(spark, folder)
+    seqs = sequences_of(spark, folder)
     return O.jittered_steps(seqs, O.jitter_unit_ball_points(F.col("points"), F.col("row_no"), SEED))
 
 
-def oversample_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def synthetic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """100 synthetic anomalous series from the real ones."""
     return O.oversample(anomalous_donors(spark, folder), SYNTHETIC_SERIES, WINDOW_SIZE,
                         LENGTH_JITTER, WARP_SD, JITTER_RADIUS, SMOOTHING, SEED)
@@ -166,18 +172,25 @@ def oversample_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_synthetic(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Write the synthetic series with origin ``synthetic`` and read them back."""
-    synth = oversample_anomalies(spark, folder).withColumn("origin", F.lit("synthetic"))
+    synth = synthetic_anomalies(spark, folder).withColumn("origin", F.lit("synthetic"))
     synth.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
+def oversample_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate 100 synthetic anomalous series, write them with origin
+    ``synthetic`` under a new run folder, and return them."""
+    out = os.path.join(run_folder(spark, "synthetic"), "sequences")
+    return write_synthetic(spark, folder, out).select("synthetic_id", "donor", "label", "steps", "points")
+
+
 def mix_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Real series of the stratified split stacked with synthetic ones split
     the same way (the first 80% of synthetic ids train)."""
-    seqs = S.take_dims(read_sequences(spark, folder), FEATURES)
+    seqs = S.take_dims(sequences_of(spark, folder), FEATURES)
     capped = D.shuffle_and_cap(seqs, CAP_PER_LABEL, SEED).withColumn("origin", F.lit("real"))
     real = D.split_fraction(capped, ["label", "origin"], ["rank"], TRAIN_FRACTION)
-    synth = D.split_fraction(S.take_dims(oversample_anomalies(spark, folder), FEATURES)
+    synth = D.split_fraction(S.take_dims(synthetic_anomalies(spark, folder), FEATURES)
                              .withColumn("origin", F.lit("synthetic")),
                              ["label", "origin"], ["synthetic_id"], TRAIN_FRACTION)
     return D.mix_datasets(real, synth).select("series_key", "label", "origin", "split", "steps")
