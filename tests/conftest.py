@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, table folders and a DuckDB oracle."""
+"""Shared fixtures: one local Spark session, table folders and DuckDB comparisons."""
 
 from __future__ import annotations
 
