@@ -9,10 +9,12 @@ pass through the driver.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from jobscope.models import training as TR
 from jobscope.operators import datasets as D
@@ -24,7 +26,7 @@ from jobscope.operators.common import ranked
 from jobscope.plans import sequences as SP
 from jobscope.plans.jobs import label_jobs, monitored
 from jobscope.plans.series import catalog
-from jobscope.session import run_folder
+from jobscope.session import run_folder, shared_folder
 from jobscope.sources.tables import Tables
 
 EPOCHS = 40
@@ -55,19 +57,45 @@ def train_real(spark: SparkSession, folder: str, epochs: int = EPOCHS):
                   seed=SP.SEED)
 
 
+def model_folder(spark: SparkSession, folder: str) -> str:
+    """Where the model trained on the tables of ``folder`` is kept, under the
+    shared checkpoint folder, so later jobs can score with it."""
+    key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+    return shared_folder(spark, "models", key)
+
+
+def _run_id(epochs: int) -> int:
+    return SP.SEED * 1000 + epochs
+
+
+def trained_weights(spark: SparkSession, folder: str, epochs: int = EPOCHS):
+    """The saved model for ``folder`` and ``epochs`` if there is one, else a
+    newly trained and saved one."""
+    path = model_folder(spark, folder)
+    try:
+        return TR.load_weights(spark, path, _run_id(epochs))
+    except (AnalysisException, AttributeError):
+        weights, history = train_real(spark, folder, epochs)
+        TR.save_run(spark, weights, history, _run_id(epochs), path)
+        return weights
+
+
 def fit_sequence_classifier(spark: SparkSession, folder: str, epochs: int = EPOCHS,
                             out: str | None = None) -> DataFrame:
     """Train on the stratified split, save the weights, append the history
-    line, and return the per-epoch metrics."""
+    line, and return the per-epoch metrics. The weights are also kept as the
+    current model of ``folder`` for the scoring jobs."""
     out = out or run_folder(spark, "classifier")
     weights, history = train_real(spark, folder, epochs)
     TR.save_run(spark, weights, history, SP.SEED, out)
+    TR.save_run(spark, weights, history, _run_id(epochs), model_folder(spark, folder))
     return TR.history_frame(spark, history)
 
 
 def score_sequences(spark: SparkSession, folder: str, epochs: int = EPOCHS) -> DataFrame:
-    """Train on the stratified split, then score every parsed sequence."""
-    weights, _ = train_real(spark, folder, epochs)
+    """Score every parsed sequence with the current model of ``folder``
+    (trained on the stratified split first if there is none yet)."""
+    weights = trained_weights(spark, folder, epochs)
     seqs = _keyed(prepared(SP.sequences_of(spark, folder)), "", "row_no")
     scored = TR.score(seqs, weights)
     return scored.select(F.col("key").cast("bigint").alias("row_no"), "label",
@@ -148,10 +176,11 @@ def assemble_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def job_anomaly_scores(spark: SparkSession, folder: str, epochs: int = EPOCHS) -> DataFrame:
-    """Score each admitted job's telemetry with the classifier trained on the
-    labelled sequences; a job's score is its highest node score, and jobs are
-    ranked by it (rank 1 is the most anomalous)."""
-    weights, _ = train_real(spark, folder, epochs)
+    """Score each admitted job's telemetry with the current model of
+    ``folder`` (trained on the labelled sequences); a job's score is its
+    highest node score, and jobs are ranked by it (rank 1 is the most
+    anomalous)."""
+    weights = trained_weights(spark, folder, epochs)
     seqs = assemble_sequences(spark, folder).withColumn(
         "key", F.concat_ws(":", F.col("job_id").cast("string"), F.col("node_id").cast("string")))
     scored = TR.score(seqs.select("key", "label", "points"), weights).join(

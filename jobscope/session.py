@@ -53,6 +53,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def shared_folder(spark: SparkSession, *parts: str) -> str:
+    """A fixed folder under the checkpoint root, for tables kept across runs."""
+    root = checkpoint_root(spark)
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    return os.path.join(root, *parts)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run's written tables, under the checkpoint root."""
     root = checkpoint_root(spark)
