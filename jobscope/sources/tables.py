@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SENSOR_READINGS = T.StructType([
@@ -101,3 +102,21 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+def read_sequences_csv(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
+    """Labelled sequences stored as delimited text with a header: a ``label``
+    column and a ``timeseries`` column holding the JSON matrix. Rows are
+    numbered by file and position so they carry a stable ``row_no``."""
+    df = (spark.read.option("header", True).option("sep", sep).option("quote", "\u0000")
+          .schema("label string, timeseries string").csv(path))
+    return df.select(F.monotonically_increasing_id().alias("row_no"),
+                     F.trim("label").try_cast("int").alias("label"), "timeseries")
+
+
+def write_sequences_csv(seqs: DataFrame, path: str, sep: str = "|") -> None:
+    """Write ``label`` and ``points`` as delimited text with a header, the
+    matrix as JSON."""
+    (seqs.select(F.col("label").cast("string").alias("label"), F.to_json("points").alias("timeseries"))
+     .write.mode("overwrite").option("header", True).option("sep", sep).option("quote", "\u0000")
+     .csv(path))

@@ -157,3 +157,16 @@ def test_oversample_laws(spark, sf01):
             big = max(abs(x) for x in col)
             slack = 0.01 * big + 1e-4 * (r.steps + 3)
             assert all(min(col) - slack <= s[a] <= max(col) + slack for s in r.points)
+
+
+def test_sequences_csv_round_trip(spark, tmp_path):
+    from jobscope.sources.tables import read_sequences_csv, write_sequences_csv
+    seqs = _seqs(spark, [[[1.5, -2.0] * 9, [3.0, 4.25] * 9], [[0.0] * 18]], label=1)
+    path = str(tmp_path / "seqs")
+    write_sequences_csv(seqs, path)
+    raw = read_sequences_csv(spark, path)
+    back, bad = S.read_sequences(raw, 18)
+    assert bad.count() == 0
+    got = sorted((r.label, r.points) for r in back.collect())
+    want = sorted((r.label, r.points) for r in seqs.collect())
+    assert got == want
