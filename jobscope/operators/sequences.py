@@ -282,3 +282,20 @@ def bucket_profile(seqs: DataFrame, window_size: int = 60, axis: int = 0) -> Dat
     return per.groupBy("label", "bucket").agg(
         F.count(F.lit(1)).alias("series"), F.min("_lo").alias("min_axis"),
         F.max("_hi").alias("max_axis"), F.max("steps").cast("int").alias("longest"))
+
+
+def origin_bucket_profile(real: DataFrame, synthetic: DataFrame, window_size: int = 60,
+                          axis: int = 0) -> DataFrame:
+    """Per label and non-empty length bucket of real and synthetic series
+    together: how many of each, one axis' range over both, and the longest
+    series, for comparing the oversampler's output with its input."""
+    vals = F.transform("points", lambda s: F.get(s, axis))
+    both = (real.select("label", "steps", "points", F.lit("real").alias("origin"))
+            .unionByName(synthetic.select("label", "steps", "points", F.lit("synthetic").alias("origin"))))
+    per = with_bucket(both.where(F.col("steps") > 0), window_size).select(
+        "label", "bucket", "steps", "origin", F.array_min(vals).alias("_lo"), F.array_max(vals).alias("_hi"))
+    return per.groupBy("label", "bucket").agg(
+        F.count(F.when(F.col("origin") == "real", 1)).alias("real_series"),
+        F.count(F.when(F.col("origin") == "synthetic", 1)).alias("synthetic_series"),
+        F.min("_lo").alias("min_axis"), F.max("_hi").alias("max_axis"),
+        F.max("steps").cast("int").alias("longest"))

@@ -184,6 +184,13 @@ def oversample_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return write_synthetic(spark, folder, out).select("synthetic_id", "donor", "label", "steps", "points")
 
 
+def oversample_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Length buckets of the real anomalous series and the 100 synthetic ones
+    made from them: counts of each, axis-0 range and longest series."""
+    return S.origin_bucket_profile(anomalous_donors(spark, folder), synthetic_anomalies(spark, folder),
+                                   WINDOW_SIZE, 0)
+
+
 def mix_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Real series of the stratified split stacked with synthetic ones split
     the same way (the first 80% of synthetic ids train)."""

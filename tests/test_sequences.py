@@ -170,3 +170,23 @@ def test_sequences_csv_round_trip(spark, tmp_path):
     got = sorted((r.label, r.points) for r in back.collect())
     want = sorted((r.label, r.points) for r in seqs.collect())
     assert got == want
+
+
+def test_oversample_profile_counts_both_origins(spark, sf01):
+    got = {(r.label, r.bucket): r for r in P.oversample_profile(spark, sf01).collect()}
+    real = P.anomalous_donors(spark, sf01).collect()
+    synth = [r for r in P.synthetic_anomalies(spark, sf01).collect() if r.steps > 0]
+    want = {}
+    for origin, rows in (("real", real), ("synthetic", synth)):
+        for r in rows:
+            key = (r.label, r.steps // P.WINDOW_SIZE)
+            w = want.setdefault(key, {"real": 0, "synthetic": 0, "lo": [], "hi": [], "longest": 0})
+            w[origin] += 1
+            w["lo"].append(min(s[0] for s in r.points))
+            w["hi"].append(max(s[0] for s in r.points))
+            w["longest"] = max(w["longest"], r.steps)
+    assert set(got) == set(want)
+    for key, w in want.items():
+        g = got[key]
+        assert (g.real_series, g.synthetic_series, g.longest) == (w["real"], w["synthetic"], w["longest"])
+        assert g.min_axis == pytest.approx(min(w["lo"])) and g.max_axis == pytest.approx(max(w["hi"]))
