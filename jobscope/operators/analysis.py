@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from jobscope.functions.timeutil import millis_to_ts
 from jobscope.functions.values import parse_value
+from jobscope.operators.common import small_side
 
 
 def tagged_metrics(catalog_rows: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def long_matrix(kept: DataFrame, tagged: DataFrame) -> DataFrame:
     """``node_id, hour, feature, value``: mean of the valid readings of each
     untagged metric per node and UTC hour; cells with no valid reading are
     left out. ``kept`` holds ``node_id, metric, epoch_ms, value`` (text)."""
-    untagged = kept.join(F.broadcast(tagged), "metric", "left_anti")
+    untagged = kept.join(small_side(tagged), "metric", "left_anti")
     cells = untagged.select("node_id", F.date_trunc("hour", millis_to_ts("epoch_ms")).alias("hour"),
                             F.col("metric").alias("feature"), parse_value("value").alias("v"))
     return (cells.where(F.col("v").isNotNull())
