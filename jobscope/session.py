@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -69,24 +70,22 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-_SHIPPED: set[str] = set()
+#: By application: the folder of the package's archive, removed when this process ends.
+_SHIPPED: dict[str, tempfile.TemporaryDirectory] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of the session.
 
     Tasks that run package code (the classifier) need it on every executor.
-    The package is zipped into the session's run folder once and added with
-    ``addPyFile``, which copies it to each executor.
+    The package is zipped once and added with ``addPyFile``, which copies it to
+    each executor.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    import shutil
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = run_folder(spark, "package")
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "jobscope"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="jobscope")
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
+    folder = tempfile.TemporaryDirectory(prefix="jobscope-package-")
+    sc.addPyFile(shutil.make_archive(os.path.join(folder.name, "jobscope"), "zip",
+                                     root_dir=os.path.dirname(package_dir), base_dir="jobscope"))
+    _SHIPPED[sc.applicationId] = folder
