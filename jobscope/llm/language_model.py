@@ -26,7 +26,7 @@ from jobscope.session import ship_package
 
 END = np.uint64(0x9E3779B97F4A7C15)
 BEGIN = np.uint64(0xC2B2AE3D27D4EB4F)
-#: N-grams that a counting task combines before it hands them to the shuffle.
+#: Words or n-grams that a counting task combines before it hands them to the shuffle.
 COMBINE = 4_000_000
 
 
@@ -39,8 +39,14 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Key of the n-gram whose first n-1 and last n-1 words have the given keys."""
-    return mix(left * np.uint64(0x9FB21C651E98DF25) + (right ^ (right >> np.uint64(29))))
+    """Key of the n-gram whose first n-1 and last n-1 words have the given keys.
+
+    The leading bits come from the first words and three bits of the last ones:
+    n-grams of one context lie together, yet a frequent context is split.
+    """
+    right = mix(right)
+    near = mix(left * np.uint64(0x9FB21C651E98DF25) + (right & np.uint64(7)))
+    return (near & np.uint64(0xFFFFFF << 40)) | (mix(left + right) >> np.uint64(24))
 
 
 def _grams(ids: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
@@ -120,9 +126,19 @@ class Model:
 
 def _count_words(docs: DataFrame) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def combined() -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(signed(keys)), pa.array(n)], ["key", "n"])
+
         for batch in slices(batches):
-            keys, n = np.unique(_tokens(split_words(batch.column("text"), lower=True))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(signed(keys)), pa.array(n)], ["key", "n"])
+            held.append(_tokens(split_words(batch.column("text"), lower=True))[0])
+            if sum(map(len, held)) >= COMBINE:
+                yield combined()
+        if held:
+            yield combined()
 
     return docs.select("text").mapInArrow(task, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -142,10 +158,14 @@ def _count_grams(docs: DataFrame, words: HashArrays, size: int, bits: int) -> Da
         def combined() -> pa.RecordBatch:
             left, middle, right = (np.concatenate(x) for x in zip(*held))
             held.clear()
-            keys, at, n = np.unique(_join(left, right), return_index=True, return_counts=True)
-            shard = (keys >> np.uint64(64 - bits)).astype(np.int32) if bits else np.zeros(len(keys), np.int32)
+            order = np.lexsort((right, left))  # rows of one context in a row take less room
+            left, right = left[order], right[order]
+            at = np.flatnonzero(np.concatenate([[True], (left[1:] != left[:-1]) | (right[1:] != right[:-1])]))
+            n = np.diff(np.append(at, len(left)))
+            left, middle, right = left[at], middle[order[at]], right[at]
+            shard = (_join(left, right) >> np.uint64(64 - bits) if bits else at * 0).astype(np.int32)
             return pa.RecordBatch.from_arrays(
-                [pa.array(shard), *(pa.array(signed(x[at])) for x in (left, middle, right)), pa.array(n)],
+                [pa.array(shard), *(pa.array(signed(x)) for x in (left, middle, right)), pa.array(n)],
                 ["shard", *names, "n"])
 
         for batch in slices(batches):
