@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.llm import decontamination, language_model, near_duplicates, repeated_text
+from jobscope.llm import (credentials, decontamination, language_model, mixing, near_duplicates, neighbours,
+                          quality, repeated_text, toxicity)
+from jobscope.llm.tables import saved
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +33,36 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages that earlier ones have?"""
     return repeated_text.remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document goes into a mix of the sources by weight?"""
+    sized = saved(_table(spark, folder, "documents").select(
+        "doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
+    return mixing.schedule(sized, F.col("size")).select(
+        "doc_id", "size", "source_size", "target", "taken", "virtual_finish")
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good is each document, judged by its text and by what came with it?"""
+    docs = _table(spark, folder, "documents")
+    scored = quality.score(docs, quality.fit(docs, _table(spark, folder, "labels")))
+    return scored.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Which secrets does each document hold, and where?"""
+    return credentials.secret_report(_table(spark, folder, "documents"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely is each document toxic, learned from labels that leave a fixed part out?"""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    aside = language_model.held_out(F.col("doc_id"), parts=4)
+    model = toxicity.fit(docs, labels.where(~aside))
+    return toxicity.score(docs.withColumn("held_out", aside), model, ["doc_id", "held_out"])
+
+
+def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Which vectors are nearest to every fiftieth one?"""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
