@@ -112,7 +112,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifier:
                 [batch.column("label"), pa.array([b.tobytes() for b in bits], pa.binary())], ["label", "bits"])
 
     held = rows.select("text", "label").mapInArrow(task, "label int, bits binary").toPandas()
-    bits = np.frombuffer(b"".join(held["bits"]), dtype=np.uint8).reshape(len(held), -1)
+    bits = np.frombuffer(b"".join(held["bits"]), dtype=np.uint8).reshape(len(held), (len(ratio) + 7) // 8)
     x = np.unpackbits(bits, axis=1)[:, :len(ratio)] * ratio if len(held) else np.zeros((0, len(ratio)))
     beta = fit_logistic(x, (held["label"] == 1).to_numpy(dtype=float))
     model.weights = np.append(beta[:-1] * ratio, beta[-1])
