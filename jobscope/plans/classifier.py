@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,31 +65,30 @@ def model_folder(spark: SparkSession, folder: str) -> str:
     return shared_folder(spark, "models", key)
 
 
-def _run_id(epochs: int) -> int:
-    return SP.SEED * 1000 + epochs
+def _run_id() -> int:
+    """A new id, higher than those of earlier runs: the time in microseconds."""
+    return time.time_ns() // 1000
 
 
 def trained_weights(spark: SparkSession, folder: str, epochs: int = EPOCHS):
-    """The saved model for ``folder`` and ``epochs`` if there is one, else a
-    newly trained and saved one."""
+    """The latest model saved for ``folder`` if there is one, else a newly
+    trained and saved one."""
     path = model_folder(spark, folder)
     try:
-        return TR.load_weights(spark, path, _run_id(epochs))
+        return TR.load_weights(spark, path)
     except (AnalysisException, AttributeError):
         weights, history = train_real(spark, folder, epochs)
-        TR.save_run(spark, weights, history, _run_id(epochs), path)
+        TR.save_run(spark, weights, history, _run_id(), path)
         return weights
 
 
 def fit_sequence_classifier(spark: SparkSession, folder: str, epochs: int = EPOCHS,
                             out: str | None = None) -> DataFrame:
     """Train on the stratified split, save the weights, append the history
-    line, and return the per-epoch metrics. The weights are also kept as the
-    current model of ``folder`` for the scoring jobs."""
-    out = out or run_folder(spark, "classifier")
+    line, and return the per-epoch metrics. Without ``out`` they go to the model
+    folder of ``folder``, whose latest run the scoring jobs use."""
     weights, history = train_real(spark, folder, epochs)
-    TR.save_run(spark, weights, history, SP.SEED, out)
-    TR.save_run(spark, weights, history, _run_id(epochs), model_folder(spark, folder))
+    TR.save_run(spark, weights, history, _run_id(), out or model_folder(spark, folder))
     return TR.history_frame(spark, history)
 
 
@@ -128,7 +128,7 @@ def classification_experiment(spark: SparkSession, folder: str, epochs: int = EP
     weights, history = TR.fit(mixed.where("split = 'train'"), mixed.where("split = 'test'"),
                               epochs=epochs, seed=SP.SEED)
     mixed.unpersist()
-    TR.save_run(spark, weights, history, SP.SEED, out)
+    TR.save_run(spark, weights, history, _run_id(), out)
     return TR.history_frame(spark, history)
 
 

@@ -55,11 +55,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def shared_folder(spark: SparkSession, *parts: str) -> str:
-    """A fixed folder under the checkpoint root, for tables kept across runs."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, *parts)
+    """A fixed folder for tables kept across sessions.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names itself, not in the
+    one that each application gets below it.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return os.path.join(root.removeprefix("file:"), *parts)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

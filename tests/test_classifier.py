@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from jobscope.models import tcn
 from jobscope.models import training as TR
 from jobscope.operators import history as H
+from jobscope.operators.assemble import FEATURES, assemble_sequences
 from jobscope.plans import classifier as C
 
 
@@ -91,3 +92,21 @@ def test_assembled_sequences_have_fixed_width(spark, sf001):
         assert r.steps == len(r.points) > 0
         assert all(len(s) == 18 for s in r.points)
         assert r.label in (0, 1)
+
+
+def test_the_latest_saved_model_is_used(spark, tmp_path):
+    history = [(1, "acc", 0.5)]
+    for run, weight in ((7, 1.0), (9, 3.0), (8, 2.0)):
+        TR.save_run(spark, np.array([weight]), history, run, str(tmp_path))
+    assert TR.load_weights(spark, str(tmp_path)).tolist() == [3.0]
+    assert spark.read.parquet(str(tmp_path / "history")).select("line_no").distinct().count() == 3
+
+
+def test_features_that_mark_anomalies_reach_the_sequences():
+    assert {"core_load", "cache_misses", "mem_bandwidth", "power_1s", "power_1ms"} <= set(FEATURES)
+    assert len(FEATURES) == len(set(FEATURES)) == 18
+
+
+def test_another_width_than_the_model_has_is_refused():
+    with pytest.raises(ValueError, match="features"):
+        assemble_sequences(None, None, None, None, features=["core_load"])
