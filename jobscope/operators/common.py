@@ -12,12 +12,11 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
 
-    The check runs one cheap counting job over ``df``. Beyond the limit the
+    The check runs one counting job over ``df``, added up per task. Beyond the limit the
     frame is returned unchanged and the planner falls back to a shuffled join
     (adaptive execution may still broadcast it if its runtime size is small).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner",

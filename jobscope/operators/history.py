@@ -54,13 +54,22 @@ def read_history(lines: DataFrame, metrics: list[str] | None = None) -> DataFram
         "run_id", "metric", (F.col("pos") + 1).cast("int").alias("epoch"), "value")
 
 
-def mean_curves(history: DataFrame) -> DataFrame:
+def curve_lengths(lines: DataFrame, metrics: list[str] | None = None) -> DataFrame:
+    """``run_id, metric, n``: epochs of every curve of the parsed lines, empty ones included."""
+    parsed = parse_history(lines, metrics).where("ok").select(F.col("line_no").alias("run_id"), F.inline("curves"))
+    return parsed.select("run_id", "metric", F.size("values").alias("n"))
+
+
+def mean_curves(history: DataFrame, lengths: DataFrame | None = None) -> DataFrame:
     """Mean of each metric per epoch over runs, cut to the shortest run.
 
-    The cut is the fewest epochs of any run and metric. A NULL at an epoch in
-    any run makes that epoch's mean NULL.
+    The cut is the fewest epochs of any run and metric. ``lengths`` (see
+    :func:`curve_lengths`) also tells of runs without epochs, which have no row
+    in ``history`` and leave nothing to average. A NULL at an epoch in any run
+    makes that epoch's mean NULL.
     """
-    lengths = history.groupBy("run_id", "metric").agg(F.max("epoch").alias("n"))
+    if lengths is None:
+        lengths = history.groupBy("run_id", "metric").agg(F.max("epoch").alias("n"))
     cut = lengths.agg(F.min("n").alias("cut"), F.countDistinct("run_id").alias("runs"))
     kept = history.join(F.broadcast(cut), F.col("epoch") <= F.col("cut"))
     return kept.groupBy("metric", "epoch").agg(
@@ -80,7 +89,7 @@ def history_summary(lines: DataFrame, metrics: list[str] | None = None) -> DataF
     parsed = parse_history(lines, metrics)
     tally = parsed.agg(F.count(F.when(F.col("ok"), 1)).alias("runs"),
                        F.count(F.when(~F.col("ok"), 1)).alias("skipped"))
-    curves = mean_curves(read_history(lines, metrics))
+    curves = mean_curves(read_history(lines, metrics), curve_lengths(lines, metrics))
     lower = F.col("metric").isin(LOWER_IS_BETTER)
     per = curves.groupBy("metric").agg(
         F.max("epoch").cast("int").alias("epochs"),

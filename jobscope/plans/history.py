@@ -15,7 +15,8 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def mean_history_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Mean training curves across runs, cut to the shortest run."""
-    return H.mean_curves(read_history(spark, folder))
+    lines = Tables(spark, folder).history_lines
+    return H.mean_curves(H.read_history(lines), H.curve_lengths(lines))
 
 
 def final_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,3 +54,11 @@ def test_log_times_ignore_session_zone(spark):
     assert str(rows[5].started) == "2024-03-31 02:30:00" and rows[5].workload == "keysearch"
     assert rows[5].args == "4 random" and rows[5].allocation is None
     assert rows[6].started is None and rows[6].short is True and rows[6].args is None
+
+
+def test_a_run_without_epochs_leaves_no_mean(spark):
+    full = "|".join(["[0.5,0.6]"] * 12)
+    lines = spark.createDataFrame([(1, full), (2, "|".join(["[]"] * 12))], "line_no long, line string")
+    assert H.mean_curves(H.read_history(lines), H.curve_lengths(lines)).count() == 0
+    assert {r.runs for r in H.history_summary(lines).collect()} == {2}
+    assert H.mean_curves(H.read_history(lines.limit(1)), H.curve_lengths(lines.limit(1))).count() == 24
