@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobscope.llm.arrays import HashArrays, array_folder, shard_bits, shard_of, signed
 from jobscope.llm.components import components
 from jobscope.llm.tables import saved
 from jobscope.llm.words import Words, mix, slices, split_words, windows
@@ -215,16 +216,40 @@ def _link_by_set(unit: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
     return _walk(len(sets), near)
 
 
-def _sets(docs: DataFrame) -> DataFrame:
+def _stored(near: DataFrame) -> HashArrays:
+    """Candidate groups (node, component) as a table that tasks look documents up in."""
+    spark = near.sparkSession
+    table = HashArrays(array_folder(spark, "candidates"), shard_bits(near.count()), {"near": "int64"})
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = mix(batch.column("node").to_numpy().view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(signed(keys)), batch.column("component")], ["key", "near"])
+
+    rows = near.select("node", "component").mapInArrow(task, "key long, near long")
+    table.write(rows.withColumn("shard", shard_of(F.col("key"), table.bits)).repartition(1 << table.bits, "shard"))
+    return table
+
+
+def _sets(docs: DataFrame, candidates: HashArrays) -> DataFrame:
+    """The full sets of the documents in some candidate group; the others' texts go nowhere."""
+    nowhere = np.iinfo(np.int64).min
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            shingles, offsets = shingle_sets(split_words(batch.column("text"), lower=True))
+            ids = batch.column("doc_id").to_numpy()
+            (near,) = candidates.get(mix(ids.view(np.uint64)), missing=nowhere)
+            chosen = np.flatnonzero(near != nowhere)
+            if not len(chosen):
+                continue
+            shingles, offsets = shingle_sets(split_words(batch.column("text").take(pa.array(chosen)), lower=True))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("near"), pa.array(np.diff(offsets) / 1000 + 1),
+                [pa.array(ids[chosen]), pa.array(near[chosen]), pa.array(np.diff(offsets) / 1000 + 1),
                  pa.array([shingles[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())],
                 ["doc_id", "near", "weight", "shingles"])
 
-    return docs.mapInArrow(task, "doc_id long, near long, weight double, shingles binary")
+    rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(task, "doc_id long, near long, weight double, shingles binary")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -245,9 +270,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             .withColumn("weight", F.lit(1)))
     near = components(_links(in_block_pairs(rows, "band", "weight"), _link_by_sketch))
 
-    members = docs.select(F.col("doc_id").cast("long"), "text").join(
-        near.select(F.col("node").alias("doc_id"), F.col("component").alias("near")), "doc_id")
-    sets = saved(_sets(members), "sets")
+    sets = saved(_sets(docs, _stored(near)), "sets")
     linked = components(_links(in_block_pairs(sets, "near", "weight"), _link_by_set))
 
     classes = saved(classes.join(linked.withColumnRenamed("node", "class"), "class", "left")
