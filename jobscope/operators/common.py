@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 #: Largest row count a side may have to be broadcast to every task.
@@ -40,6 +40,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str
     return out.drop(*[f"_jk{i}" for i in range(len(cols))])
 
 
+def _chunked(df: DataFrame, part: list[str], chunk: Column) -> DataFrame:
+    """Add ``_group``, the keys and the chunk as one value.
+
+    A struct is never NULL itself and equals another with NULLs in the same
+    places, so one plain equality joins on it and the windows use the same
+    partitioning: full rows are shuffled once.
+    """
+    return df.withColumn("_group", F.struct(*part, chunk.alias("_chunk")))
+
+
+def _earlier_chunks(part: list[str]) -> WindowSpec:
+    return (Window.partitionBy(*[F.col(f"_group.{c}") for c in part]).orderBy("_group._chunk")
+            .rowsBetween(Window.unboundedPreceding, -1))
+
+
 def ranked(df: DataFrame, part: list[str], order: list[Column | str], chunk: Column,
            name: str = "pos", limit: int | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row within ``part`` by ``order``.
@@ -52,18 +67,18 @@ def ranked(df: DataFrame, part: list[str], order: list[Column | str], chunk: Col
     With ``limit`` only rows at positions below it are kept, and chunks that
     start at or beyond it are dropped before any row is numbered.
     """
-    keyed = df.withColumn("_chunk", chunk)
-    counts = keyed.groupBy(*part, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*part).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    keyed = _chunked(df, part, chunk)
+    counts = keyed.groupBy("_group").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(F.col("_group").alias("_of"),
+                            F.coalesce(F.sum("_n").over(_earlier_chunks(part)), F.lit(0)).alias("_offset"))
     if limit is not None:
         offsets = offsets.where(F.col("_offset") < limit)
-    joined = join_null_safe(keyed, offsets, part + ["_chunk"])
-    inner = Window.partitionBy(*part, "_chunk").orderBy(*order)
+    joined = keyed.join(offsets, F.col("_group") == F.col("_of"))
+    inner = Window.partitionBy("_group").orderBy(*order)
     out = joined.withColumn(name, F.row_number().over(inner) - 1 + F.col("_offset"))
     if limit is not None:
         out = out.where(F.col(name) < limit)
-    return out.drop("_chunk", "_offset")
+    return out.drop("_group", "_of", "_offset")
 
 
 def running_sums(df: DataFrame, part: list[str], order: list[Column | str], chunk: Column,
@@ -77,19 +92,17 @@ def running_sums(df: DataFrame, part: list[str], order: list[Column | str], chun
     ``inclusive`` a row's own value is part of its total; otherwise only the
     rows before it count.
     """
-    keyed = df.withColumn("_chunk", chunk)
+    keyed = _chunked(df, part, chunk)
     for name, expr in values.items():
         keyed = keyed.withColumn(f"_v_{name}", expr)
-    totals = keyed.groupBy(*part, "_chunk").agg(
-        *[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in values])
-    w = Window.partitionBy(*part).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*part, "_chunk", *[
+    totals = keyed.groupBy("_group").agg(*[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in values])
+    w = _earlier_chunks(part)
+    offsets = totals.select(F.col("_group").alias("_of"), *[
         F.coalesce(F.sum(f"_t_{name}").over(w), F.lit(0)).alias(f"_o_{name}") for name in values])
-    joined = join_null_safe(keyed, offsets, part + ["_chunk"])
+    joined = keyed.join(offsets, F.col("_group") == F.col("_of"))
     upper = Window.currentRow if inclusive else -1
-    inner = (Window.partitionBy(*part, "_chunk").orderBy(*order)
-             .rowsBetween(Window.unboundedPreceding, upper))
+    inner = Window.partitionBy("_group").orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     for name in values:
         joined = joined.withColumn(
             name, F.coalesce(F.sum(f"_v_{name}").over(inner), F.lit(0)) + F.col(f"_o_{name}"))
-    return joined.drop("_chunk", *[f"_v_{n}" for n in values], *[f"_o_{n}" for n in values])
+    return joined.drop("_group", "_of", *[f"_v_{n}" for n in values], *[f"_o_{n}" for n in values])

@@ -29,6 +29,8 @@ def test_interpolation_example(spark):
     df = spark.createDataFrame(rows, "day date, node_id long, slot int, feature string, value double")
     got = [r.value for r in G.interpolate(df, days).orderBy("day", "slot").collect()]
     assert got == [None, 1.0, 3.0, 5.0, 7.0, 7.0]
+    got = [r.value for r in G.interpolate(df, days, limit=1).orderBy("day", "slot").collect()]
+    assert got == [None, 1.0, 3.0, None, 7.0, 7.0]
     # a second node never borrows the first node's values
     other = spark.createDataFrame([(dt.date(2024, 1, 1), 2, 0, "f", None)],
                                   "day date, node_id long, slot int, feature string, value double")
@@ -53,10 +55,36 @@ def test_component_equality_not_substring(spark):
     assert got == {"m#CMP_1": 3.0, "m#CMP_10": 100.0}
 
 
+def test_a_gap_may_last_for_days(spark):
+    days = spark.createDataFrame([(dt.date(2024, 1, d), 2) for d in (1, 2, 4, 5)], "day date, slots int")
+    df = spark.createDataFrame([(dt.date(2024, 1, 1), 1, 1, "f", 1.0), (dt.date(2024, 1, 5), 1, 0, "f", 6.0)],
+                               "day date, node_id long, slot int, feature string, value double")
+    got = [r.value for r in G.interpolate(df, days).orderBy("day", "slot").collect()]
+    assert got == [None, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 6.0]
+
+
 def test_export_round_trip(spark, sf0001):
     got = P.export_feature_matrix(spark, sf0001)
-    want = P.interpolate_gaps(spark, sf0001).where(F.col("value").isNotNull())
+    want = P.interpolate_gaps(spark, sf0001)
+    seen = want.where(F.col("value").isNotNull()).select("day", "feature").distinct()
+    want = want.join(seen, ["day", "feature"], "left_semi").persist()
     assert got.count() == want.count()
     diff = (got.join(want, ["day", "node_id", "slot", "feature"], "full")
-            .where(~(F.abs(got.value - want.value) < 1e-9)).count())
+            .where(~(F.abs(got.value - want.value) < 1e-9) | (got.value.isNull() != want.value.isNull())
+                   | got.day.isNull() | want.day.isNull()).count())
     assert diff == 0
+
+
+def test_daily_matrices_have_one_row_per_node_and_slot(spark, sf0001):
+    wide = P.feature_matrix_pivot(spark, sf0001)
+    long = P.interpolate_gaps(spark, sf0001)
+    features = wide.columns[3:]
+    assert wide.count() == long.select("day", "node_id", "slot").distinct().count()
+    assert {r.feature for r in long.select("feature").distinct().collect()} == set(features)
+    totals = {r.feature: (r.n, r.s) for r in long.groupBy("feature").agg(
+        F.count("value").alias("n"), F.sum("value").alias("s")).collect()}
+    sums = wide.agg(*[F.struct(F.count(f"`{f}`"), F.sum(f"`{f}`")) for f in features]).first()
+    for f, (n, s) in zip(features, sums):
+        assert n == totals[f][0] and (s == totals[f][1] or abs(s - totals[f][1]) <= 1e-9 * abs(s))
+    built = P.feature_matrix_build(spark, sf0001)
+    assert set(built.columns) == set(wide.columns) and built.count() == wide.count()
