@@ -102,24 +102,37 @@ def score_sequences(spark: SparkSession, folder: str, epochs: int = EPOCHS) -> D
                          F.col("prob").alias("score"))
 
 
+def _synthetic(donors: DataFrame, n: int, number: int, label: int = 1) -> DataFrame:
+    """``n`` synthetic series of ``label`` from prepared donors, without those that end up empty.
+
+    ``number`` (0 or 1) tells the ids and draws of two such sets apart.
+    """
+    series = O.oversample(donors, n, SP.WINDOW_SIZE, SP.LENGTH_JITTER, SP.WARP_SD, SP.JITTER_RADIUS,
+                          SP.SMOOTHING, SP.SEED + number, label=label)
+    return (_keyed(series.withColumn("id", F.col("synthetic_id") * 2 + number), "S", "id")
+            .where(F.col("steps") > 0).withColumn("origin", F.lit("synthetic")))
+
+
 def classification_experiment(spark: SparkSession, folder: str, epochs: int = EPOCHS,
                               out: str | None = None) -> DataFrame:
-    """The classification study end to end, writing each step's table under ``out``."""
+    """The classification study end to end, writing each step's table under ``out``.
+
+    Synthetic anomalies for training are made from training series alone, and
+    those for testing from test series, so nothing tested was seen in training.
+    """
     out = out or run_folder(spark, "experiment")
-    good = SP.read_sequences_with_quarantine(spark, folder, out)
+    good = prepared(SP.read_sequences_with_quarantine(spark, folder, out))
     capped = D.shuffle_and_cap(good, SP.CAP_PER_LABEL, SP.SEED).withColumn("origin", F.lit("real"))
-    real = D.split_fraction(capped, ["label", "origin"], ["rank"], SP.TRAIN_FRACTION)
-    anomalies = real.where("label = 1").count()
-    needed = max(0, ANOMALY_TARGET - anomalies)
-    donors = good.where((F.col("label") == 1) & (F.col("steps") > 0))
-    parts = [_keyed(prepared(real), "R", "row_no").select("key", "label", "origin", "split", "steps", "points")]
-    if needed > 0 and donors.limit(1).count() > 0:
-        synth = O.oversample(donors, needed, SP.WINDOW_SIZE, SP.LENGTH_JITTER, SP.WARP_SD,
-                             SP.JITTER_RADIUS, SP.SMOOTHING, SP.SEED).withColumn("origin", F.lit("synthetic"))
-        synth = D.split_fraction(synth, ["label", "origin"], ["synthetic_id"], SP.TRAIN_FRACTION)
-        parts.append(_keyed(prepared(synth.where(F.col("steps") > 0)), "S", "synthetic_id")
-                     .select("key", "label", "origin", "split", "steps", "points"))
-    mixed = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    real = D.split_fraction(capped, ["label", "origin"], ["rank"], SP.TRAIN_FRACTION).persist()
+    donors = real.where((F.col("label") == 1) & (F.col("steps") > 0))
+    found = {r["split"]: r["count"] for r in donors.groupBy("split").count().collect()}
+    needed = max(0, ANOMALY_TARGET - real.where("label = 1").count())
+    trained = round(needed * (SP.TRAIN_FRACTION if len(found) == 2 else "train" in found))
+    mixed = _keyed(real, "R", "row_no").select("key", "label", "origin", "split", "points")
+    for number, (split, n) in enumerate({"train": trained, "test": needed - trained}.items()):
+        if n and split in found:
+            mixed = mixed.unionByName(_synthetic(donors.where(F.col("split") == split), n, number).select(
+                "key", "label", "origin", F.lit(split).alias("split"), "points"))
     mixed = mixed.persist()
     mixed.select("key", "label", "origin", "split").write.mode("overwrite").parquet(
         os.path.join(out, "split"))
@@ -128,6 +141,7 @@ def classification_experiment(spark: SparkSession, folder: str, epochs: int = EP
     weights, history = TR.fit(mixed.where("split = 'train'"), mixed.where("split = 'test'"),
                               epochs=epochs, seed=SP.SEED)
     mixed.unpersist()
+    real.unpersist()
     TR.save_run(spark, weights, history, _run_id(), out)
     return TR.history_frame(spark, history)
 
@@ -135,37 +149,33 @@ def classification_experiment(spark: SparkSession, folder: str, epochs: int = EP
 def oversampling_validation(spark: SparkSession, folder: str, epochs: int = CHECK_EPOCHS,
                             out: str | None = None) -> DataFrame:
     """Train on real series only and compare accuracy on real and synthetic
-    test series; running accuracy and errors per label are written too."""
+    test series; scores, running accuracy and errors per label are written too.
+
+    Series are standardised first, so the synthetic ones are made from what the
+    model sees of the real ones.
+    """
     out = out or run_folder(spark, "oversampling-check")
-    seqs = SP.sequences_of(spark, folder)
-    capped = D.shuffle_and_cap(seqs, SP.CAP_PER_LABEL, SP.SEED)
-    split = D.head_tail_split(capped, CHECK_HEAD, CHECK_TAIL).persist()
-    train_rows = split.where("split = 'train'")
-    synth = []
+    capped = D.shuffle_and_cap(prepared(SP.sequences_of(spark, folder)), SP.CAP_PER_LABEL, SP.SEED)
+    split = _keyed(D.head_tail_split(capped, CHECK_HEAD, CHECK_TAIL), "R", "row_no").persist()
+    train = split.where("split = 'train'")
+    columns = ["key", "label", "origin", "score_id", "points"]
+    tests = (split.where("split = 'test'").withColumn("origin", F.lit("real"))
+             .withColumn("score_id", F.col("row_no") * 2).select(*columns))
     for label in (0, 1):
-        donors = train_rows.where((F.col("label") == label) & (F.col("steps") > 0))
-        if donors.limit(1).count() == 0:
-            continue
-        s = O.oversample(donors, CHECK_SYNTHETIC, SP.WINDOW_SIZE, SP.LENGTH_JITTER, SP.WARP_SD,
-                         SP.JITTER_RADIUS, SP.SMOOTHING, SP.SEED + label, label=label)
-        synth.append(_keyed(s.withColumn("key_id", F.col("synthetic_id") * 2 + label), "S", "key_id")
-                     .select("key", "label", F.lit("synthetic").alias("origin"), "points"))
-    real = _keyed(prepared(split), "R", "row_no")
-    weights, _ = TR.fit(real.where("split = 'train'"), None, epochs=epochs, seed=SP.SEED)
-    tests = real.where("split = 'test'").select("key", "label", F.lit("real").alias("origin"), "points")
-    for s in synth:
-        tests = tests.unionByName(prepared(s.where(F.size("points") > 0)))
-    scored = TR.score(tests.select("key", "label", "points"), weights).join(
-        tests.select("key", "origin"), "key")
-    scores = scored.select(F.lit(0).cast("bigint").alias("run_id"),
-                           F.xxhash64("key").alias("score_id"), "origin", "label",
-                           F.col("prob").alias("score"))
-    predicted = E.predict_labels(scores).persist()
+        donors = train.where((F.col("label") == label) & (F.col("steps") > 0))
+        if donors.limit(1).count():
+            tests = tests.unionByName(_synthetic(donors, CHECK_SYNTHETIC, label, label)
+                                      .withColumn("score_id", F.col("id") * 2 + 1).select(*columns))
+    weights, _ = TR.fit(train, None, epochs=epochs, seed=SP.SEED)
+    scores = os.path.join(out, "scores")
+    (TR.score(tests, weights, keep=("origin", "score_id"))
+     .select(F.lit(0).cast("bigint").alias("run_id"), "score_id", "origin", "label", F.col("prob").alias("score"))
+     .write.mode("overwrite").parquet(scores))
+    split.unpersist()
+    predicted = E.predict_labels(spark.read.parquet(scores))
     E.running_accuracy(predicted).write.mode("overwrite").parquet(os.path.join(out, "running_accuracy"))
     E.misclassified_counts(predicted).write.mode("overwrite").parquet(os.path.join(out, "misclassified"))
-    predicted.unpersist()
-    split.unpersist()
-    return E.accuracy_by_origin(E.predict_labels(scores)).select("origin", "series", "accuracy")
+    return E.accuracy_by_origin(predicted).select("origin", "series", "accuracy")
 
 
 def assemble_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,13 +193,11 @@ def job_anomaly_scores(spark: SparkSession, folder: str, epochs: int = EPOCHS) -
     weights = trained_weights(spark, folder, epochs)
     seqs = assemble_sequences(spark, folder).withColumn(
         "key", F.concat_ws(":", F.col("job_id").cast("string"), F.col("node_id").cast("string")))
-    scored = TR.score(seqs.select("key", "label", "points"), weights).join(
-        seqs.select("key", "job_id", "node_id", "steps"), "key")
-    per_job = scored.groupBy("job_id").agg(
+    per_job = TR.score(seqs, weights, keep=("job_id", "node_id")).groupBy("job_id").agg(
         F.first("label").alias("label"), F.count(F.lit(1)).alias("nodes"),
         F.max("prob").alias("score"), F.max_by("node_id", "prob").alias("top_node"))
-    chunk = F.floor((F.lit(1.0) - F.coalesce("score", F.lit(0.0))) * F.lit(4096))
     ranked_jobs = ranked(per_job.withColumn("_all", F.lit(0)), ["_all"],
-                         [F.col("score").desc_nulls_last(), F.col("job_id")], chunk, name="rank")
+                         [F.col("score").desc_nulls_last(), F.col("job_id")],
+                         F.coalesce(-E.score_range("score"), F.lit(1 << 62)), name="rank")
     return ranked_jobs.select("job_id", "label", "nodes", "top_node", "score",
                               (F.col("rank") + 1).cast("int").alias("rank"))

@@ -110,3 +110,50 @@ def test_features_that_mark_anomalies_reach_the_sequences():
 def test_another_width_than_the_model_has_is_refused():
     with pytest.raises(ValueError, match="features"):
         assemble_sequences(None, None, None, None, features=["core_load"])
+
+
+@pytest.fixture
+def donors(monkeypatch):
+    """The donors of every set of synthetic series made in a test."""
+    seen = []
+    real = C.O.oversample
+
+    def oversample(series, *args, **kwargs):
+        seen.append(series.select("row_no", "points").collect())
+        return real(series, *args, **kwargs)
+
+    monkeypatch.setattr(C.O, "oversample", oversample)
+    return seen
+
+
+def test_synthetic_series_never_cross_the_split(spark, sf01, donors, tmp_path):
+    history = C.classification_experiment(spark, sf01, epochs=1, out=str(tmp_path))
+    assert history.count() == 12
+    train, test = ({r.row_no for r in rows} for rows in donors)
+    assert train and test and not train & test
+    counts = {(r.split, r.label, r.origin): r.series for r in spark.read.parquet(str(tmp_path / "class_counts")).collect()}
+    assert counts["train", 1, "synthetic"] > counts["test", 1, "synthetic"] > 0
+    assert 0.9 * C.ANOMALY_TARGET <= sum(n for (_, label, _), n in counts.items() if label == 1) <= C.ANOMALY_TARGET
+
+
+def test_series_are_standardised_before_oversampling(spark, sf01, donors, tmp_path):
+    got = {r.origin: r for r in C.oversampling_validation(spark, sf01, epochs=1, out=str(tmp_path)).collect()}
+    assert got["all"].series == got["real"].series + got["synthetic"].series > 44
+    assert all(0 <= r.accuracy <= 1 for r in got.values())
+    for row in [r for rows in donors for r in rows]:
+        assert np.abs(np.mean(row.points, axis=0)).max() < 1e-6
+    running = spark.read.parquet(str(tmp_path / "running_accuracy"))
+    assert running.count() == got["all"].series
+    errors = spark.read.parquet(str(tmp_path / "misclassified")).groupBy("origin").agg(F.sum("errors").alias("n"))
+    for r in errors.collect():
+        assert r.n == round((1 - got[r.origin].accuracy) * got[r.origin].series)
+
+
+def test_saved_models_score_series_and_jobs(spark, sf0001):
+    assert C.fit_sequence_classifier(spark, sf0001, epochs=1).count() == 12
+    scored = C.score_sequences(spark, sf0001).collect()
+    assert len(scored) == C.SP.sequences_of(spark, sf0001).count()
+    assert all(0 <= r.score <= 1 for r in scored)
+    jobs = C.job_anomaly_scores(spark, sf0001).orderBy("rank").collect()
+    assert [r.rank for r in jobs] == list(range(1, len(jobs) + 1))
+    assert [r.score for r in jobs] == sorted((r.score for r in jobs), reverse=True)
