@@ -13,7 +13,7 @@ from jobscope.operators import datasets as D
 from jobscope.operators import oversample as O
 from jobscope.operators import sequences as S
 from jobscope.session import run_folder
-from jobscope.sources.tables import Tables
+from jobscope.sources.tables import Tables, read_sequences_csv
 
 #: Parameters of the dataset and oversampling jobs.
 SEED = 42
@@ -57,6 +57,11 @@ def read_sequence_lines(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_sequence_lines(Tables(spark, folder).sequence_lines)
 
 
+def read_delimited_sequences(spark: SparkSession, path: str) -> DataFrame:
+    """Parse labelled sequences stored as pipe-separated text files."""
+    return S.read_sequences(read_sequences_csv(spark, path), FEATURES)[0]
+
+
 def take_first_features(spark: SparkSession, folder: str) -> DataFrame:
     """The first 18 features of every step."""
     return S.take_dims(sequences_of(spark, folder), FEATURES).select("row_no", "label", "steps", "points")

@@ -106,12 +106,16 @@ class Tables:
 
 def read_sequences_csv(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
     """Labelled sequences stored as delimited text with a header: a ``label``
-    column and a ``timeseries`` column holding the JSON matrix. Rows are
-    numbered by file and position so they carry a stable ``row_no``."""
+    column and a ``timeseries`` column holding the JSON matrix.
+
+    ``row_no`` is a hash of the row's content and, for repeated rows, of their
+    number, so it stays the same however the files are split."""
     df = (spark.read.option("header", True).option("sep", sep).option("quote", "\u0000")
           .schema("label string, timeseries string").csv(path))
-    return df.select(F.monotonically_increasing_id().alias("row_no"),
-                     F.trim("label").try_cast("int").alias("label"), "timeseries")
+    counted = df.groupBy("label", "timeseries").agg(F.count(F.lit(1)).alias("_n"))
+    rows = counted.select("*", F.explode(F.sequence(F.lit(1), "_n")).alias("_copy"))
+    return rows.select(F.xxhash64("label", "timeseries", "_copy").alias("row_no"),
+                       F.trim("label").try_cast("int").alias("label"), "timeseries")
 
 
 def write_sequences_csv(seqs: DataFrame, path: str, sep: str = "|") -> None:

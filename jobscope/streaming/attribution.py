@@ -29,10 +29,15 @@ from jobscope.sources.tables import SENSOR_READINGS
 SUMMARY_KEY = ["job_id", "node_id", "metric"]
 
 
-def read_reading_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the reading files that land in ``landing``, oldest first."""
-    return (spark.readStream.schema(SENSOR_READINGS)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+def read_reading_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the reading files that land in ``landing``, oldest first.
+
+    Without ``files_per_batch`` a batch takes all files that have landed since the last one.
+    """
+    stream = spark.readStream.schema(SENSOR_READINGS)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(landing)
 
 
 def attributed_stream(readings: DataFrame, allocations: DataFrame) -> DataFrame:
@@ -76,29 +81,28 @@ def latest_summary(spark: SparkSession, table: str) -> DataFrame | None:
     except AnalysisException:
         return None
     top = versions.agg(F.max("version").alias("version"))
-    return versions.join(F.broadcast(top), "version").drop("version")
+    return versions.join(F.broadcast(top), "version").drop("version", "slot")
 
 
 def upsert_summary(table: str):
     """A ``foreachBatch`` function that upserts a batch's updated rows.
 
     Version ``b`` of the table is version ``b - 1`` with the batch's keys
-    replaced by their new totals. A replayed batch rewrites the same version,
-    so the upsert is idempotent.
+    replaced by their new totals. Versions take turns in two partitions, so the
+    last two are kept and a batch never overwrites the one it builds on. A
+    replayed batch rewrites the same version, so the upsert is idempotent.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         try:
-            prev = spark.read.parquet(table).where(F.col("version") < batch_id)
-            top = prev.agg(F.max("version").alias("version"))
-            prev = prev.join(F.broadcast(top), "version").drop("version")
+            prev = spark.read.parquet(table).where(F.col("slot") == (batch_id - 1) % 2).drop("version", "slot")
         except AnalysisException:
             prev = None
         merged = batch if prev is None else prev.join(
             batch.select(*SUMMARY_KEY), SUMMARY_KEY, "left_anti").unionByName(batch)
-        (merged.withColumn("version", F.lit(batch_id).cast("bigint"))
+        (merged.withColumn("version", F.lit(batch_id).cast("bigint")).withColumn("slot", F.lit(batch_id % 2))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(table))
+         .partitionBy("slot").parquet(table))
     return write
 
 

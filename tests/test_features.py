@@ -88,3 +88,18 @@ def test_daily_matrices_have_one_row_per_node_and_slot(spark, sf0001):
         assert n == totals[f][0] and (s == totals[f][1] or abs(s - totals[f][1]) <= 1e-9 * abs(s))
     built = P.feature_matrix_build(spark, sf0001)
     assert set(built.columns) == set(wide.columns) and built.count() == wide.count()
+
+
+def test_combining_prefers_the_first_matrix(spark):
+    one = spark.createDataFrame([(1, 1.0, None), (2, None, 2.0)], "slot int, `a#1` double, b double")
+    two = spark.createDataFrame([(2, 5.0, 6.0, 7.0), (3, 8.0, None, 9.0)], "slot int, `a#1` double, b double, c double")
+    got = G.combine_first(one, two, ("slot",)).orderBy("slot")
+    assert got.columns == ["slot", "a#1", "b", "c"]
+    assert [tuple(r) for r in got.collect()] == [(1, 1.0, None, None), (2, 5.0, 2.0, 7.0), (3, 8.0, None, 9.0)]
+
+
+def test_combined_matrix_holds_every_measured_mean(spark, sf0001):
+    wide = P.combined_matrix(spark, sf0001)
+    points, keys = P._sparse_features(P.grid_inputs(spark, sf0001))
+    counts = wide.agg(*[F.count(f"`{f}`") for f in wide.columns[3:]]).first()
+    assert len(wide.columns) == 3 + len(P.feature_names(keys)) and sum(counts) == points.count()
