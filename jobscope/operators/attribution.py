@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jobscope.functions.values import parse_value
 from jobscope.functions.timeutil import millis_to_ts
-from jobscope.operators.common import small_side
+from jobscope.operators.common import BROADCAST_BYTES, small_side
 
 #: Width of the time buckets of the interval join.
 BUCKET_MS = 3600 * 1000
@@ -33,17 +33,15 @@ def bucketed_intervals(intervals: DataFrame, start: str = "start_ts", end: str =
 
 def interval_join(events: DataFrame, intervals: DataFrame, keys: list[str], ts: str = "ts",
                   start: str = "start_ts", end: str = "end_ts", bucket_ms: int = BUCKET_MS,
-                  broadcast_rows: int | None = 2_000_000) -> DataFrame:
+                  broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Inner join of events to intervals on ``keys`` and ``start <= ts < end``.
 
     ``intervals`` should carry only the key columns, its bounds and payload;
-    the bounds stay in the output. The interval side is broadcast only when a
-    count shows it has at most ``broadcast_rows`` copies; otherwise both sides
+    the bounds stay in the output. The interval side is broadcast only when
+    it takes at most ``broadcast_bytes``; otherwise both sides
     shuffle on ``(keys, bucket)`` and adaptive execution splits skewed buckets.
     """
-    iv = bucketed_intervals(intervals, start, end, bucket_ms)
-    if broadcast_rows:
-        iv = small_side(iv, broadcast_rows)
+    iv = small_side(bucketed_intervals(intervals, start, end, bucket_ms), broadcast_bytes)
     ev = events.withColumn("_bucket", F.floor(F.unix_millis(ts) / F.lit(bucket_ms)))
     cond = [ev[k] == iv[k] for k in keys] + [ev["_bucket"] == iv["_bucket"],
                                              ev[ts] >= iv[start], ev[ts] < iv[end]]

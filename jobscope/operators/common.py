@@ -4,19 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-#: Largest row count a side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+#: Largest size in bytes a side may have to be broadcast to every task.
+BROADCAST_BYTES = 100 << 20
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
+def row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row of ``df`` takes: 8 a column, and what strings and nested values hold."""
+    def held(field: StructField) -> Column:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            value = F.to_json(value)
+        elif not isinstance(field.dataType, (StringType, BinaryType)):
+            return F.lit(8)
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 8
+    return sum(map(held, df.schema), F.lit(16)).cast("long")
 
-    The check runs one counting job over ``df``, added up per task. Beyond the limit the
+
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast if its rows take at most ``max_bytes``.
+
+    The check runs one job over ``df``, added up per task. Beyond the limit the
     frame is returned unchanged and the planner falls back to a shuffled join
     (adaptive execution may still broadcast it if its runtime size is small).
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = df.select(row_bytes(df).alias("size")).agg(F.sum("size")).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner",
@@ -40,7 +54,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str
     return out.drop(*[f"_jk{i}" for i in range(len(cols))])
 
 
-def _chunked(df: DataFrame, part: list[str], chunk: Column) -> DataFrame:
+def chunked(df: DataFrame, part: list[str], chunk: Column) -> DataFrame:
     """Add ``_group``, the keys and the chunk as one value.
 
     A struct is never NULL itself and equals another with NULLs in the same
@@ -50,7 +64,8 @@ def _chunked(df: DataFrame, part: list[str], chunk: Column) -> DataFrame:
     return df.withColumn("_group", F.struct(*part, chunk.alias("_chunk")))
 
 
-def _earlier_chunks(part: list[str]) -> WindowSpec:
+def earlier_chunks(part: list[str]) -> WindowSpec:
+    """The chunks of the same keys before the current one, over one row per ``_group``."""
     return (Window.partitionBy(*[F.col(f"_group.{c}") for c in part]).orderBy("_group._chunk")
             .rowsBetween(Window.unboundedPreceding, -1))
 
@@ -67,10 +82,10 @@ def ranked(df: DataFrame, part: list[str], order: list[Column | str], chunk: Col
     With ``limit`` only rows at positions below it are kept, and chunks that
     start at or beyond it are dropped before any row is numbered.
     """
-    keyed = _chunked(df, part, chunk)
+    keyed = chunked(df, part, chunk)
     counts = keyed.groupBy("_group").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(F.col("_group").alias("_of"),
-                            F.coalesce(F.sum("_n").over(_earlier_chunks(part)), F.lit(0)).alias("_offset"))
+                            F.coalesce(F.sum("_n").over(earlier_chunks(part)), F.lit(0)).alias("_offset"))
     if limit is not None:
         offsets = offsets.where(F.col("_offset") < limit)
     joined = keyed.join(offsets, F.col("_group") == F.col("_of"))
@@ -92,11 +107,11 @@ def running_sums(df: DataFrame, part: list[str], order: list[Column | str], chun
     ``inclusive`` a row's own value is part of its total; otherwise only the
     rows before it count.
     """
-    keyed = _chunked(df, part, chunk)
+    keyed = chunked(df, part, chunk)
     for name, expr in values.items():
         keyed = keyed.withColumn(f"_v_{name}", expr)
     totals = keyed.groupBy("_group").agg(*[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in values])
-    w = _earlier_chunks(part)
+    w = earlier_chunks(part)
     offsets = totals.select(F.col("_group").alias("_of"), *[
         F.coalesce(F.sum(f"_t_{name}").over(w), F.lit(0)).alias(f"_o_{name}") for name in values])
     joined = keyed.join(offsets, F.col("_group") == F.col("_of"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobscope.functions.timeutil import (DEFAULT_ZONE, instant_to_local, local_date,
                                          local_midnight, millis_to_ts)
 from jobscope.functions.values import block_position, is_compute_node, node_id_of, parse_value
-from jobscope.operators.common import join_null_safe
+from jobscope.operators.common import chunked, earlier_chunks
 
 #: Columns that identify one sensor channel.
 CHANNEL = ["metric", "node", "cmp", "occ", "id", "rate"]
@@ -147,13 +147,11 @@ def quality_flags(readings: DataFrame, span_start: str, span_stop: str, zone: st
     """
     lo = F.unix_millis(local_midnight(F.lit(span_start).cast("date"), zone))
     hi = F.unix_millis(local_midnight(F.lit(span_stop).cast("date"), zone))
-    base = readings.withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk_rows)))
-    chunk_max = base.groupBy(*CHANNEL, "_chunk").agg(F.max("epoch_ms").alias("_cmax"))
-    wprev = Window.partitionBy(*CHANNEL).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunk_max = chunk_max.withColumn("_before", F.max("_cmax").over(wprev)).drop("_cmax")
-    flagged = join_null_safe(base, chunk_max, CHANNEL + ["_chunk"], "left")
-    win = (Window.partitionBy(*CHANNEL, "_chunk").orderBy("seq")
-           .rowsBetween(Window.unboundedPreceding, -1))
+    base = chunked(readings, CHANNEL, F.floor(F.col("seq") / F.lit(chunk_rows)))
+    chunk_max = base.groupBy("_group").agg(F.max("epoch_ms").alias("_cmax"))
+    before = chunk_max.select(F.col("_group").alias("_of"), F.max("_cmax").over(earlier_chunks(CHANNEL)).alias("_before"))
+    flagged = base.join(before, F.col("_group") == F.col("_of"))
+    win = Window.partitionBy("_group").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     prior_max = F.greatest(F.max("epoch_ms").over(win), F.col("_before"))
     rep = Window.partitionBy(*CHANNEL, "epoch_ms").orderBy("seq")
     return (flagged
@@ -162,7 +160,7 @@ def quality_flags(readings: DataFrame, span_start: str, span_stop: str, zone: st
             .withColumn("repeated", F.row_number().over(rep) > 1)
             .withColumn("out_of_span", (F.col("epoch_ms") < lo) | (F.col("epoch_ms") >= hi))
             .withColumn("reason", unparsable_reason("value"))
-            .drop("_chunk", "_before"))
+            .drop("_group", "_of", "_before"))
 
 
 def quality_report(flagged: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from jobscope.operators.catalog import read_catalog
 from jobscope.plans.catalog import CATALOG_ROWS_SQL
 from jobscope.plans.jobs import PARSED_VALUE_SQL
 from jobscope.plans.readings import EXCLUDE_FOR_ANALYSIS_SQL
-from jobscope.session import run_folder
+from jobscope.session import checkpoint_root, run_folder
 from jobscope.sources.tables import Tables
 
 REPORT_SCHEMA = "component int, feature string, var_pct double, loading double"
@@ -37,7 +37,8 @@ def feature_list(long: DataFrame) -> list[str]:
 
 def principal_components(spark: SparkSession, folder: str) -> DataFrame:
     """Explained variance and loadings of each principal component."""
-    long = long_matrix(spark, folder)
+    checkpoint_root(spark)
+    long = long_matrix(spark, folder).checkpoint()  # far smaller than the readings, and read several times
     features = feature_list(long)
     return A.pca_report(A.standardized_matrix(long, features), features)
 

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from jobscope.operators import attribution as att
 from jobscope.operators import jobs as J
@@ -37,25 +38,32 @@ def jobs_started_in_window(spark: SparkSession, folder: str, start: str = "2024-
 
 
 def merge_job_snapshots(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Merge each day's snapshot, in day order, into the current job table.
+    """Merge the daily snapshots into the current job table; a job's latest, most finished one wins.
 
-    Every day writes a new version of the table under ``out`` (a new run
-    folder by default) from the previous version and that day's snapshot; a
-    job's latest, most finished snapshot wins. The merge is order- and
-    batch-independent, so rerunning a day changes nothing. The list of
-    snapshot days is a short calendar and is collected.
+    Each run writes a new version of the table under ``out`` (a new run folder by
+    default). Where ``out`` has one already, only snapshots from its newest day on
+    are read and merged into it. Order and batches make no difference, so merging
+    a day again changes nothing. Snapshots that arrive for earlier days need a
+    new ``out``.
     """
-    out = out or run_folder(spark, "jobs")
+    out = os.path.join(out or run_folder(spark, "jobs"), "current")
     jobs = Tables(spark, folder).job_records
-    days = sorted(r.d for r in jobs.select(F.col("snapshot_day").alias("d")).distinct().collect()
-                  if r.d is not None)
-    current = None
-    for i, day in enumerate(days):
-        merged = J.merge_snapshots(current, jobs.where(F.col("snapshot_day") == F.lit(day)))
-        path = os.path.join(out, "current", f"version={i:05d}")
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.schema(jobs.schema).parquet(path)
-    return current if current is not None else J.latest_snapshots(jobs)
+    try:
+        newest = spark.read.parquet(out).agg(F.max("version")).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        newest = None  # nothing merged yet
+    current, number = None, 0
+    if newest is not None:
+        number = newest + 1
+        current = spark.read.schema(jobs.schema).parquet(os.path.join(out, f"version={newest}"))
+        merged_to = current.agg(F.max("snapshot_day")).first()[0]
+        if merged_to is not None:
+            jobs = jobs.where(F.col("snapshot_day") >= F.lit(merged_to))
+    path = os.path.join(out, f"version={number}")
+    J.merge_snapshots(current, jobs).write.parquet(path)
+    return spark.read.schema(jobs.schema).parquet(path)
 
 
 def attributed(spark: SparkSession, folder: str) -> DataFrame:

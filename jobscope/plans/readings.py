@@ -53,23 +53,22 @@ def order_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reading_quality(spark: SparkSession, folder: str, out: str | None = None) -> dict[str, DataFrame]:
-    """Validate readings: write the quarantine and the valid rows, return the report.
+    """Validate readings: write the quarantine and the valid rows, and report on both.
 
-    Unparsable rows go to ``<out>/quarantine`` with their reason; every other
-    row is written unchanged to ``<out>/valid``. Both are partitioned by local
-    day. The report counts rows, unparsable, repeated, late and out-of-span
-    readings per metric and day.
+    One write sorts the readings into ``<out>/rows=quarantine`` (unparsable, with
+    their ``reason``) and ``<out>/rows=valid``, each by local day. ``quarantine``
+    and ``valid`` give these rows as they came. ``report`` counts rows, unparsable,
+    repeated, late and out-of-span readings per metric and day.
     """
     out = out or run_folder(spark, "reading-quality")
     readings = Tables(spark, folder).sensor_readings
     flagged = R.quality_flags(readings, SPAN_FIRST_DAY, SPAN_STOP_DAY)
-    flagged = flagged.checkpoint()
-    cols = readings.columns
-    (flagged.where(F.col("reason").isNotNull()).select(*cols, "reason", "day")
-     .write.mode("overwrite").partitionBy("day").parquet(os.path.join(out, "quarantine")))
-    (flagged.where(F.col("reason").isNull()).select(*cols, "day")
-     .write.mode("overwrite").partitionBy("day").parquet(os.path.join(out, "valid")))
-    return {"report": R.quality_report(flagged), "folder": out}
+    flagged = flagged.withColumn("rows", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine"))
+    flagged.hint("rebalance", "rows", "day").write.mode("overwrite").partitionBy("rows", "day").parquet(out)
+    written = spark.read.schema(flagged.schema).parquet(out)
+    return {"report": R.quality_report(written),
+            "quarantine": written.where("rows = 'quarantine'").select(*readings.columns, "reason", "day"),
+            "valid": written.where("rows = 'valid'").select(*readings.columns, "day")}
 
 
 def reading_quality_report(spark: SparkSession, folder: str) -> DataFrame:

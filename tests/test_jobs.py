@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from bisect import bisect_left, bisect_right
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,8 +35,34 @@ def test_window_and_snapshots_match_sql(spark, sf001):
     assert_same(P.jobs_started_in_window(spark, sf001), P.JOBS_STARTED_IN_WINDOW_SQL, sf001)
     got = P.merge_job_snapshots(spark, sf001)
     assert got.count() == got.select("job_id").distinct().count()
-    assert_same(got.drop("state", "end_time", "exit_code"),
-                P.LATEST_SNAPSHOTS_SQL, sf001)
+    assert_same(got, P.LATEST_SNAPSHOTS_SQL, sf001)
+
+
+def test_later_snapshots_merge_into_the_table_kept(spark, sf001, tmp_path):
+    jobs = spark.read.parquet(sf001 + "/job_records.parquet")
+    first = jobs.agg(F.min("snapshot_day")).first()[0]
+    early, late, out = (str(tmp_path / name) for name in ("early", "late", "out"))
+    jobs.where(F.col("snapshot_day") == F.lit(first)).write.parquet(early + "/job_records.parquet")
+    jobs.where(F.col("snapshot_day") != F.lit(first)).write.parquet(late + "/job_records.parquet")
+    P.merge_job_snapshots(spark, early, out)
+    for _ in range(2):  # a second run over the same days changes nothing
+        assert_same(P.merge_job_snapshots(spark, late, out), P.LATEST_SNAPSHOTS_SQL, sf001)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_quantiles_lie_within_one_percent_of_the_exact_ranks(spark, which, request):
+    folder = request.getfixturevalue(which)
+    values = {}
+    for r in P.attributed(spark, folder).where("value IS NOT NULL").select("job_id", "metric", "value").collect():
+        values.setdefault((r.job_id, r.metric), []).append(r.value)
+    got = {(r.job_id, r.metric): r for r in P.reading_quantiles_per_job(spark, folder).collect()}
+    assert got.keys() == values.keys() and got
+    for key, held in values.items():
+        held.sort()
+        assert got[key].n == len(held)
+        for share, value in ((0.5, got[key].p50), (0.95, got[key].p95)):
+            rank = math.ceil(share * len(held))
+            assert bisect_left(held, value) + 1 - 0.01 * len(held) <= rank <= bisect_right(held, value) + 0.01 * len(held)
 
 
 def test_host_expansion_edge_cases(spark):

@@ -24,11 +24,11 @@ def test_reading_queries_match_sql(spark, which, request):
 
 def test_quality_writes_quarantine_and_valid(spark, sf0001):
     res = P.reading_quality(spark, sf0001)
-    q = spark.read.parquet(res["folder"] + "/quarantine")
-    v = spark.read.parquet(res["folder"] + "/valid")
-    total = spark.read.parquet(sf0001 + "/sensor_readings.parquet").count()
-    assert q.count() + v.count() == total
-    assert q.where(F.col("reason").isNull()).count() == 0
+    q, v = res["quarantine"], res["valid"]
+    readings = spark.read.parquet(sf0001 + "/sensor_readings.parquet")
+    both = q.drop("reason", "day").unionByName(v.drop("day"))
+    assert both.exceptAll(readings).count() == 0 and readings.exceptAll(both).count() == 0
+    assert q.count() and v.count() and q.where(F.col("reason").isNull()).count() == 0
 
 
 def test_rounding_halves_to_even(spark):

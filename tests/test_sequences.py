@@ -142,6 +142,26 @@ def test_jitter_laws(spark):
         assert math.dist(r.point, p) < 1
 
 
+def test_ball_offsets_fill_the_ball_evenly(spark):
+    seqs = _seqs(spark, [[[0.0, 0.0, 0.0]] * 401] * 5)
+    moved = O.jittered_steps(seqs, O.jitter_unit_ball_points(F.col("points"), F.col("row_no"), 3)).collect()
+    shares = sorted(math.hypot(*r.point) ** 3 for r in moved)  # share of the ball within the radius: uniform
+    assert max(abs(s - (i + 0.5) / len(shares)) for i, s in enumerate(shares)) < 0.045
+    for axis in range(3):
+        assert abs(sum(r.point[axis] for r in moved) / len(moved)) < 0.05
+
+
+def test_mix_keeps_every_series_with_its_origin_and_split(spark, sf001):
+    rows = P.mix_datasets(spark, sf001).collect()
+    assert len({r.series_key for r in rows}) == len(rows)
+    real = {(f"R{r.row_no}", r.label, r.split) for r in P.stratified_split(spark, sf001).collect()}
+    assert {(r.series_key, r.label, r.split) for r in rows if r.origin == "real"} == real
+    synthetic = {r.synthetic_id: r.steps for r in P.synthetic_anomalies(spark, sf001).collect()}
+    mixed = {int(r.series_key[1:]): r for r in rows if r.origin == "synthetic"}
+    assert synthetic and {i: r.steps for i, r in mixed.items()} == synthetic
+    assert all((r.split == "train") == (i <= len(synthetic) * 4 // 5) for i, r in mixed.items())
+
+
 def test_oversample_laws(spark, sf01):
     donors = P.anomalous_donors(spark, sf01)
     out = O.oversample(donors, n=30, seed=5).collect()
