@@ -46,6 +46,8 @@ _NEXT = {a + b for row in _ROWS for a, b in zip(row, row[1:])} | {b + a for row
 _LOOKS_LIKE = str.maketrans("013457@$!", "oleastasi")
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?"
                    r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
+#: Words of running text, also joined ones as in "password-protected": no secret, however long.
+_PROSE = re.compile(r"[\W_]*[^\W\d_]+(?:[-'’/.,]+[^\W\d_]+)*")
 #: Log10 of the tries that each further part costs, as its place and kind are unknown.
 _PART = 0.7
 
@@ -93,7 +95,7 @@ def spans(text: str, hard: float = HARD) -> list[tuple[int, int, str]]:
         start, end = m.span(1)
         end = start + len(m[1].rstrip(".,;:!?)]}"))
         if end - start >= 8 and not any(a < end and start < b for a, b, _ in known):
-            if guesses(text[start:end]) >= hard and re.search(r"[\d\W_]", text[start:end]):
+            if not _PROSE.fullmatch(text, start, end) and guesses(text[start:end]) >= hard:
                 found.append((start, end, "guess"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
