@@ -202,7 +202,7 @@ def _context_sums(key: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
                             for x in (n, n == 1, n == 2, n >= 3))] if len(keys) else [signed(keys)] * 5
 
 
-def fit(docs: DataFrame, order: int = 2) -> Model:
+def fit(docs: DataFrame, order: int = 3) -> Model:
     """Count the n-grams of the column ``text`` of ``docs`` and store the model.
 
     The highest order keeps its counts; a lower order counts in how many
@@ -308,7 +308,7 @@ def held_out(key: Column, parts: int = 7, part: int = 2) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
-def score_documents(docs: DataFrame, order: int = 2) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
     """Fit on the documents that are not held out and score all of them.
 
     A document's score is log10 of its probability; ``base_score`` is that of
