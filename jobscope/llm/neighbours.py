@@ -39,7 +39,7 @@ _STEP = 3
 _CHUNK = 1 << 15
 
 
-def usable(vector: Column, size: int) -> Column:
+def usable(vector: Column, size: int | Column) -> Column:
     """Neither null, nor of another size, nor zero, nor with null or non-finite components."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return F.coalesce((F.size(vector) == size) & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
@@ -185,13 +185,18 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     """For each row of ``vectors`` (vec_id, embedding) where ``queries`` holds, its ``k`` nearest others.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine.
-    Vectors that are null, zero, of an unusual size, or hold null or non-finite
-    components take no part. Repeated rows count once.
+    Vectors that are null, zero, or hold null or non-finite components take no part,
+    nor do those of another size than most; of two equally frequent sizes the larger
+    counts. Repeated rows count once.
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    size = vectors.agg(F.max(F.size("embedding"))).first()[0] or 0
-    rows = (vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"), size))
+    vectors = vectors.where(F.col("vec_id").isNotNull())
+    own = F.size("embedding")
+    sizes = vectors.where(usable(F.col("embedding"), own)).groupBy(own.alias("size")).agg(F.count("vec_id").alias("n"))
+    usual = sizes.orderBy(F.desc("n"), F.desc("size")).first()
+    size = usual["size"] if usual else 0
+    rows = (vectors.where(usable(F.col("embedding"), size))
             .groupBy(F.col("vec_id").cast("long")).agg(F.min("embedding").alias("embedding")))
     same = Window.partitionBy("embedding").orderBy("vec_id")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
