@@ -282,6 +282,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents, all columns as given, with one of each group of near-duplicates."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents, all columns as given, with one of each group of near-duplicates.
+
+    Every row counts as a document of its own, also one without ``doc_id`` or with
+    that of another. A group keeps the row with the smallest ``doc_id``, and one
+    without only where none has any. Null and empty texts are in no group and all stay.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")  # written, so that numbers last
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = (rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+            .groupBy("component_id").agg(first.alias("_first")).select("_first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
