@@ -31,8 +31,9 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
+#: The value is only looked at, so that one which is such a word itself can have a value too.
 _CONTEXT = re.compile(r"""\b(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|api[_ ]?key|private[_ ]key)\b"""
-                      r"""["']?(?:\x20is)?\x20*[:=]?\x20*["'`]?([^\s"'`<>]{8,})""", re.ASCII | re.IGNORECASE)
+                      r"""["']?(?:\x20is)?\x20*[:=]?\x20*["'`]?(?=([^\s"'`<>]{8,}))""", re.ASCII | re.IGNORECASE)
 
 #: Common parts of chosen passwords, the most common first.
 WORDS = ("password", "admin", "welcome", "letmein", "monkey", "dragon", "master", "login", "hello", "love",
@@ -46,8 +47,10 @@ _NEXT = {a + b for row in _ROWS for a, b in zip(row, row[1:])} | {b + a for row
 _LOOKS_LIKE = str.maketrans("013457@$!", "oleastasi")
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?"
                    r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
-#: Words of running text, also joined ones as in "password-protected": no secret, however long.
+#: Words of running text, also joined ones as in "password-protected": no secret, however long, in the usual case.
 _PROSE = re.compile(r"[\W_]*[^\W\d_]+(?:[-'’/.,]+[^\W\d_]+)*")
+#: Names joined by capitals, as in "getAccessToken".
+_JOINED = re.compile(r"[a-z]*(?:[A-Z][a-z]{2,})+")
 #: Log10 of the tries that each further part costs, as its place and kind are unknown.
 _PART = 0.7
 
@@ -85,6 +88,12 @@ def guesses(value: str) -> float:
     return best[n]
 
 
+def _is_prose(value: str) -> bool:
+    """Whether ``value`` is made of words in the usual case: small, capital, or with a capital first."""
+    return bool(_PROSE.fullmatch(value)) and all(
+        w[1:] == w[1:].lower() or w == w.upper() or _JOINED.fullmatch(w) for w in re.findall(r"[^\W\d_]+", value))
+
+
 def spans(text: str, hard: float = HARD) -> list[tuple[int, int, str]]:
     """All secrets of a text as (start, end, kind), by start and then by kind."""
     found = [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
@@ -95,8 +104,9 @@ def spans(text: str, hard: float = HARD) -> list[tuple[int, int, str]]:
         start, end = m.span(1)
         end = start + len(m[1].rstrip(".,;:!?)]}"))
         if end - start >= 8 and not any(a < end and start < b for a, b, _ in known):
-            if not _PROSE.fullmatch(text, start, end) and guesses(text[start:end]) >= hard:
+            if not _is_prose(text[start:end]) and guesses(text[start:end]) >= hard:
                 found.append((start, end, "guess"))
+                known.append(found[-1])
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
