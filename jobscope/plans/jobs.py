@@ -41,12 +41,12 @@ def merge_job_snapshots(spark: SparkSession, folder: str, out: str | None = None
     """Merge the daily snapshots into the current job table; a job's latest, most finished one wins.
 
     Each run writes a new version of the table under ``out`` (a new run folder by
-    default). Where ``out`` has one already, only snapshots from its newest day on
-    are read and merged into it. Order and batches make no difference, so merging
-    a day again changes nothing. Snapshots that arrive for earlier days need a
-    new ``out``.
+    default). Where ``out`` has one already, the snapshots of those days are merged
+    into it whose rows differ from what the run before saw, however old they are.
+    Order and batches make no difference, so merging a day again changes nothing.
     """
-    out = os.path.join(out or run_folder(spark, "jobs"), "current")
+    folder_out = out or run_folder(spark, "jobs")
+    out, seen = os.path.join(folder_out, "current"), os.path.join(folder_out, "days")
     jobs = Tables(spark, folder).job_records
     try:
         newest = spark.read.parquet(out).agg(F.max("version")).first()[0]
@@ -54,15 +54,24 @@ def merge_job_snapshots(spark: SparkSession, folder: str, out: str | None = None
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         newest = None  # nothing merged yet
+    row = F.xxhash64(*jobs.columns).cast("decimal(38,0)")
+    days = jobs.groupBy("snapshot_day").agg(F.count(F.lit(1)).alias("n"), F.sum(row).alias("rows_hash"))
     current, number = None, 0
     if newest is not None:
         number = newest + 1
         current = spark.read.schema(jobs.schema).parquet(os.path.join(out, f"version={newest}"))
-        merged_to = current.agg(F.max("snapshot_day")).first()[0]
-        if merged_to is not None:
-            jobs = jobs.where(F.col("snapshot_day") >= F.lit(merged_to))
+        try:
+            merged = spark.read.schema(days.schema).parquet(os.path.join(seen, f"version={newest}"))
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            merged = spark.createDataFrame([], days.schema)  # not recorded: merge every day
+        same = [days[c].eqNullSafe(merged[c]) for c in days.columns]
+        new = days.join(merged, same, "left_anti").select(F.col("snapshot_day").alias("new_day"))
+        jobs = jobs.join(F.broadcast(new), F.col("snapshot_day").eqNullSafe(F.col("new_day")), "left_semi")
     path = os.path.join(out, f"version={number}")
     J.merge_snapshots(current, jobs).write.parquet(path)
+    days.write.parquet(os.path.join(seen, f"version={number}"))
     return spark.read.schema(jobs.schema).parquet(path)
 
 

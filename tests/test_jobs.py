@@ -49,6 +49,21 @@ def test_later_snapshots_merge_into_the_table_kept(spark, sf001, tmp_path):
         assert_same(P.merge_job_snapshots(spark, late, out), P.LATEST_SNAPSHOTS_SQL, sf001)
 
 
+def test_snapshots_of_earlier_days_and_without_a_day_are_merged_late(spark, sf001, tmp_path):
+    jobs = spark.read.parquet(sf001 + "/job_records.parquet")
+    last = jobs.agg(F.max("snapshot_day")).first()[0]
+    undated = jobs.limit(1).withColumn("job_id", F.lit(-1).cast(jobs.schema["job_id"].dataType)).withColumn(
+        "snapshot_day", F.lit(None).cast(jobs.schema["snapshot_day"].dataType))
+    newest, whole, out = (str(tmp_path / name) for name in ("newest", "whole", "out"))
+    jobs.where(F.col("snapshot_day") == F.lit(last)).write.parquet(newest + "/job_records.parquet")
+    jobs.unionByName(undated).write.parquet(whole + "/job_records.parquet")
+    P.merge_job_snapshots(spark, newest, out)
+    for _ in range(2):
+        got = P.merge_job_snapshots(spark, whole, out)
+        assert got.where("job_id = -1").count() == 1
+        assert_same(got.where("job_id != -1"), P.LATEST_SNAPSHOTS_SQL, sf001)
+
+
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
 def test_quantiles_lie_within_one_percent_of_the_exact_ranks(spark, which, request):
     folder = request.getfixturevalue(which)
