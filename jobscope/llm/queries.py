@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.llm import (credentials, decontamination, language_model, mixing, near_duplicates, neighbours,
-                          quality, repeated_text, toxicity)
+from jobscope.llm import (credentials, decontamination, divergence, language_model, mixing, near_duplicates,
+                          neighbours, quality, repeated_text, toxicity, url_rules)
 from jobscope.llm.tables import saved
 
 
@@ -66,3 +66,20 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Which vectors are nearest to every fiftieth one?"""
     return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+#: Verdict, host and beginning of the path.
+PAGE_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+              ("allow", "com", "/fr/"), ("block", "com", "/de/")]
+
+
+def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages do the rules on hosts and paths allow?"""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return url_rules.judge(pages, url_rules.rule_table(spark, PAGE_RULES)).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How does the vocabulary of each source differ from the others of its language?"""
+    return divergence.audit(_table(spark, folder, "documents"))
