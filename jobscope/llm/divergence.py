@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,36 +31,54 @@ LETTERS = np.zeros(256, dtype=bool)
 LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
 #: Billionths: what the shares of a group add up to, about.
 WHOLE = 1_000_000_000
+#: Rows that a task holds back to add up equal ones before it hands them on.
+COMBINE = 1_000_000
 #: Counts (terms times sources) that one task compares at a time.
 CELLS = 1 << 18
 
 
-def _numbered(column: pa.Array) -> tuple[np.ndarray, list[str]]:
-    coded = column.dictionary_encode()
-    return coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_pylist()
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """The documents of a few megabytes, split by language and sorted by source."""
+    for batch in slices(batches):
+        for lang in pc.unique(batch.column("lang")):
+            own = batch.filter(pc.equal(batch.column("lang"), lang))
+            yield lang.as_py(), own.sort_by("source") if "source" in own.schema.names else own
 
 
-def _distinct(words: Words, group: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of a word and its text's ``group`` (below ``width``): the place of one word, group, texts, uses."""
+def _grouped(words: Words, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bring equal words together, and of each word those of the same ``group`` (ascending over the texts).
+
+    Returns the order of the words, and where in it a new word and a new word or group start.
+    """
     order = np.argsort(words.hashes, kind="stable")
-    hashes, owner = words.hashes[order], words.owner()[order]
-    new_word = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
-    new_text = new_word | np.append(True, owner[1:] != owner[:-1])[:len(hashes)]
-    keys, at, which, uses = np.unique((np.cumsum(new_word) - 1) * width + group[owner],
-                                      return_index=True, return_inverse=True, return_counts=True)
-    return order[at], keys % width, np.bincount(which[new_text], minlength=len(keys)), uses
+    hashes, of = words.hashes[order], group[words.owner()[order]]
+    new = np.ones((2, len(order)), dtype=bool)
+    new[0, 1:] = hashes[1:] != hashes[:-1]
+    new[1, 1:] = new[0, 1:] | (of[1:] != of[:-1])
+    return order, new[0], new[1]
 
 
 def document_frequencies(docs: DataFrame) -> DataFrame:
     """Per ``lang`` and ``term``: the number of documents that have it."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        held: list[pa.Table] = []
+
+        def combined() -> pa.Table:
+            return (pa.concat_tables(held).group_by(["lang", "term"]).aggregate([("docs", "sum")])
+                    .select(["lang", "term", "docs_sum"]).rename_columns(["lang", "term", "docs"]))
+
+        for lang, batch in _by_language(batches):
             words = split_words(batch.column("text"), lower=True, kind=LETTERS)
-            group, names = _numbered(batch.column("lang"))
-            at, lang, texts, _ = _distinct(words, group, len(names))
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([names[k] for k in lang], pa.string()),
-                                              "term": pa.array([words.word(i).decode() for i in at], pa.string()),
-                                              "docs": texts.astype(np.int64)})
+            order, new_word, new_text = _grouped(words, np.arange(len(words)))
+            first = np.flatnonzero(new_word)
+            held.append(pa.table({"lang": pa.array([lang] * len(first), pa.string()), "term": words.spelled(order[first]),
+                                  "docs": np.add.reduceat(new_text, first, dtype=np.int64) if len(first) else first}))
+            if sum(map(len, held)) >= COMBINE:
+                held = [combined()]
+                if len(held[0]) >= COMBINE // 2:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from combined().to_batches()
 
     return (docs.select("lang", "text").mapInArrow(task, "lang string, term string, docs long")
             .groupBy("lang", "term").agg(F.sum("docs").alias("docs")))
@@ -68,17 +87,37 @@ def document_frequencies(docs: DataFrame) -> DataFrame:
 def term_counts(docs: DataFrame, terms: Vocabulary) -> DataFrame:
     """Per ``lang``, ``source`` and ``term`` (its ordinal): how often it occurs. ``terms`` holds language, NUL, term."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        numbers: dict[tuple[str, str], int] = {}
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # number of language and source, term, uses
+
+        def combined() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            group, term, uses = (np.concatenate(x) for x in zip(*held))
+            order = np.lexsort((term, group))
+            group, term = group[order], term[order]
+            first = np.flatnonzero(np.append(True, (group[1:] != group[:-1]) | (term[1:] != term[:-1]))[:len(term)])
+            return group[first], term[first], np.add.reduceat(uses[order], first) if len(first) else first
+
+        def rows(group: np.ndarray, term: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
+            lang, source = (pa.array(x, pa.string()) for x in zip(*numbers))
+            return pa.RecordBatch.from_arrays([lang.take(pa.array(group)), source.take(pa.array(group)), pa.array(term),
+                                               pa.array(uses)], ["lang", "source", "term", "n"])
+
+        for lang, batch in _by_language(batches):
             words = split_words(batch.column("text"), lower=True, kind=LETTERS)
-            (lang, langs), (source, sources) = (_numbered(batch.column(c)) for c in ("lang", "source"))
-            at, group, _, uses = _distinct(words, lang * len(sources) + source, len(langs) * len(sources))
-            of, by = group // len(sources), group % len(sources)
-            prefix = [name.encode() + b"\0" for name in langs]
-            ordinal = terms.find([prefix[k] + words.word(i) for k, i in zip(of.tolist(), at.tolist())])
-            kept = ordinal >= 0
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([langs[k] for k in of[kept]], pa.string()),
-                                              "source": pa.array([sources[k] for k in by[kept]], pa.string()),
-                                              "term": ordinal[kept], "n": uses[kept].astype(np.int64)})
+            group = np.array([numbers.setdefault((lang, s), len(numbers)) for s in batch.column("source").to_pylist()])
+            order, new_word, new_group = _grouped(words, group)
+            prefix = lang.encode() + b"\0"
+            ordinal = terms.find([prefix + t for t in words.spelled(order[new_word]).cast(pa.binary()).to_pylist()])
+            first = np.flatnonzero(new_group)
+            term = ordinal[np.cumsum(new_word)[first] - 1]
+            kept = term >= 0
+            held.append((group[words.owner()[order[first]]][kept], term[kept], np.diff(np.append(first, len(order)))[kept]))
+            if sum(len(t) for _, t, _ in held) >= COMBINE:
+                held = [combined()]
+                if len(held[0][1]) >= COMBINE // 2:
+                    yield rows(*held.pop())
+        if held:
+            yield rows(*combined())
 
     return (docs.select("lang", "source", "text").mapInArrow(task, "lang string, source string, term long, n long")
             .groupBy("lang", "source", "term").agg(F.sum("n").alias("n")))

@@ -66,6 +66,13 @@ class Words:
     def word(self, i: int) -> bytes:
         return self.data[self.starts[i]:self.ends[i]].tobytes()
 
+    def spelled(self, chosen: np.ndarray) -> pa.Array:
+        """The words at the positions ``chosen`` as strings."""
+        offsets = np.concatenate([[0], np.cumsum(self.ends[chosen] - self.starts[chosen])])
+        place = np.arange(offsets[-1]) + np.repeat(self.starts[chosen] - offsets[:-1], np.diff(offsets))
+        return pa.LargeStringArray.from_buffers(
+            len(chosen), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(self.data[place])).cast(pa.string())
+
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and the offsets of its values; null is empty."""
