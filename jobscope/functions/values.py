@@ -34,6 +34,12 @@ def node_id_of(node: str | Column) -> Column:
     return F.when(digits != "", digits.cast("bigint"))
 
 
+def node_name(node_id: str | Column, width: int = 2) -> Column:
+    """The name of a compute node: ``node`` and its number, padded with zeros to ``width`` digits at least."""
+    digits = _col(node_id).cast("string")
+    return F.concat(F.lit("node"), F.when(F.length(digits) < width, F.lpad(digits, width, "0")).otherwise(digits))
+
+
 def is_compute_node(node: str | Column) -> Column:
     return _col(node).rlike(COMPUTE_NODE_PATTERN)
 

@@ -197,6 +197,19 @@ def round_and_dedupe(readings: DataFrame, unit_ms: int = 5000, power_unit_ms: in
                        parse_value(F.col("_w.value")).alias("value"))
 
 
+def split_by_arrival(readings: DataFrame, zone: str = DEFAULT_ZONE) -> tuple[DataFrame, DataFrame]:
+    """Readings that came before any of a later local day, and those that came after one had.
+
+    Arrival is the order of ``seq``. The first arrival of each day, a short table, decides.
+    """
+    day = local_date(millis_to_ts("epoch_ms"), zone)
+    later = Window.orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    first = readings.groupBy(day.alias("_day")).agg(F.min("seq").alias("_first")).select("_day", F.min("_first").over(later).alias("_next"))
+    marked = readings.withColumn("_of", day).join(F.broadcast(first), F.col("_of") == F.col("_day"), "left")
+    late = F.coalesce(F.col("seq") > F.col("_next"), F.lit(False))
+    return tuple(marked.where(kept).select(*readings.columns) for kept in (~late, late))
+
+
 def order_series(readings: DataFrame, chunk_ms: int = 6 * 3600 * 1000) -> DataFrame:
     """Each reading's 0-based ``step`` within its channel, by epoch_ms then seq.
 

@@ -91,6 +91,32 @@ def read_sequence_lines(lines: DataFrame) -> DataFrame:
             .where(F.col("label").isNotNull()))
 
 
+def import_lines(lines: DataFrame, header: str = "label|timeseries", min_width: int = 18) -> tuple[DataFrame, DataFrame]:
+    """Series from ``value`` lines of the form ``label|matrix``, and the lines that are none.
+
+    Returns ``(series, rejected)``. A series is known by ``series_key``, a digest
+    of its matrix text without white space, so it keeps its identity however the
+    lines are spread over files. Lines with the same key and label are one row with
+    the number of ``copies``. A rejected line has a ``reason`` (``no separator``,
+    ``no label`` or one of :func:`parse_matrix`) and its ``copies``. Equal lines
+    are combined before they are parsed; those equal to ``header`` are skipped.
+    """
+    counted = lines.where(F.col("value") != header).groupBy("value").agg(F.count(F.lit(1)).alias("copies"))
+    text = F.expr("substr(value, instr(value, '|') + 1)")
+    label = F.trim(F.substring_index("value", "|", 1))
+    parsed = counted.select(
+        "value", "copies", text.alias("text"), F.when(label.rlike(r"^[+-]?[0-9]+$"), label.try_cast("int")).alias("label"),
+        parse_matrix(text, min_width).alias("m"))
+    reason = (F.when(~F.contains("value", F.lit("|")), F.lit("no separator")).when(F.col("label").isNull(), F.lit("no label"))
+              .otherwise(F.col("m.reason")))
+    judged = parsed.withColumn("reason", reason)
+    key = F.sha2(F.regexp_replace("text", r"[ \t\r\n]", "").cast("binary"), 256)
+    series = (judged.where(F.col("reason").isNull()).groupBy(key.alias("series_key"), "label")
+              .agg(F.sum("copies").alias("copies"), F.first("m").alias("m"))
+              .select("series_key", "label", "copies", F.col("m.steps").cast("int").alias("steps"), "m.points"))
+    return series, judged.where(F.col("reason").isNotNull()).select("value", "copies", "reason")
+
+
 def take_dims(seqs: DataFrame, dim: int = 18) -> DataFrame:
     """Keep the first ``dim`` values of every step."""
     return seqs.withColumn("points", F.transform("points", lambda s: F.slice(s, 1, dim)))

@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -24,10 +26,11 @@ from jobscope.operators import oversample as O
 from jobscope.operators import sequences as S
 from jobscope.operators.assemble import assemble_sequences as assemble_job_sequences
 from jobscope.operators.common import ranked
+from jobscope.operators.history import curve_lengths, mean_curves, read_history
 from jobscope.plans import sequences as SP
 from jobscope.plans.jobs import label_jobs, monitored
 from jobscope.plans.series import catalog
-from jobscope.session import run_folder, shared_folder
+from jobscope.session import run_folder, shared_folder, ship_package
 from jobscope.sources.tables import Tables
 
 EPOCHS = 40
@@ -102,27 +105,32 @@ def score_sequences(spark: SparkSession, folder: str, epochs: int = EPOCHS) -> D
                          F.col("prob").alias("score"))
 
 
-def _synthetic(donors: DataFrame, n: int, number: int, label: int = 1) -> DataFrame:
-    """``n`` synthetic series of ``label`` from prepared donors, without those that end up empty.
+def _synthetic(donors: DataFrame, n: int, number: int, label: int = 1, seed: int = SP.SEED) -> DataFrame:
+    """``n`` synthetic series of ``label`` from prepared donors, none of them empty.
 
-    ``number`` (0 or 1) tells the ids and draws of two such sets apart.
+    Smoothing leaves nothing of very short series, so more are drawn until there
+    are enough; only if all donors are that short are there fewer. ``number`` (0
+    or 1) tells the ids and draws of two such sets apart.
     """
-    series = O.oversample(donors, n, SP.WINDOW_SIZE, SP.LENGTH_JITTER, SP.WARP_SD, SP.JITTER_RADIUS,
-                          SP.SMOOTHING, SP.SEED + number, label=label)
-    return (_keyed(series.withColumn("id", F.col("synthetic_id") * 2 + number), "S", "id")
-            .where(F.col("steps") > 0).withColumn("origin", F.lit("synthetic")))
-
-
-def classification_experiment(spark: SparkSession, folder: str, epochs: int = EPOCHS,
-                              out: str | None = None) -> DataFrame:
-    """The classification study end to end, writing each step's table under ``out``.
-
-    Synthetic anomalies for training are made from training series alone, and
-    those for testing from test series, so nothing tested was seen in training.
+    for draws in (n, 2 * n, 8 * n):
+        series = O.oversample(donors, draws, SP.WINDOW_SIZE, SP.LENGTH_JITTER, SP.WARP_SD, SP.JITTER_RADIUS,
+                              SP.SMOOTHING, seed + number, label=label).where(F.col("steps") > 0)
+        kept = series.orderBy("synthetic_id").limit(n).checkpoint()
+        if kept.count() == n:
+            break
+    return (_keyed(kept.withColumn("id", F.col("synthetic_id") * 2 + number), "S", "id")
+            .withColumn("origin", F.lit("synthetic")))
+
+
+def run_study(spark: SparkSession, folder: str, epochs: int, out: str, seed: int = SP.SEED) -> tuple:
+    """One run of the classification study: weights and history. Its tables are written under ``out``.
+
+    ``seed`` decides shuffle, split, synthetic series and training. Synthetic
+    anomalies for training are made from training series alone, and those for
+    testing from test series, so nothing tested was seen in training.
     """
-    out = out or run_folder(spark, "experiment")
     good = prepared(SP.read_sequences_with_quarantine(spark, folder, out))
-    capped = D.shuffle_and_cap(good, SP.CAP_PER_LABEL, SP.SEED).withColumn("origin", F.lit("real"))
+    capped = D.shuffle_and_cap(good, SP.CAP_PER_LABEL, seed).withColumn("origin", F.lit("real"))
     real = D.split_fraction(capped, ["label", "origin"], ["rank"], SP.TRAIN_FRACTION).persist()
     donors = real.where((F.col("label") == 1) & (F.col("steps") > 0))
     found = {r["split"]: r["count"] for r in donors.groupBy("split").count().collect()}
@@ -131,7 +139,7 @@ def classification_experiment(spark: SparkSession, folder: str, epochs: int = EP
     mixed = _keyed(real, "R", "row_no").select("key", "label", "origin", "split", "points")
     for number, (split, n) in enumerate({"train": trained, "test": needed - trained}.items()):
         if n and split in found:
-            mixed = mixed.unionByName(_synthetic(donors.where(F.col("split") == split), n, number).select(
+            mixed = mixed.unionByName(_synthetic(donors.where(F.col("split") == split), n, number, seed=seed).select(
                 "key", "label", "origin", F.lit(split).alias("split"), "points"))
     mixed = mixed.persist()
     mixed.select("key", "label", "origin", "split").write.mode("overwrite").parquet(
@@ -139,13 +147,48 @@ def classification_experiment(spark: SparkSession, folder: str, epochs: int = EP
     (mixed.groupBy("split", "label", "origin").agg(F.count(F.lit(1)).alias("series"))
      .write.mode("overwrite").parquet(os.path.join(out, "class_counts")))
     weights, history = TR.fit(mixed.where("split = 'train'"), mixed.where("split = 'test'"),
-                              epochs=epochs, seed=SP.SEED)
+                              epochs=epochs, seed=seed)
     mixed.unpersist()
     real.unpersist()
+    return weights, history
+
+
+def classification_experiment(spark: SparkSession, folder: str, epochs: int = EPOCHS,
+                              out: str | None = None) -> DataFrame:
+    """The classification study end to end, writing each step's table, the model and its history under ``out``."""
+    out = out or run_folder(spark, "experiment")
+    weights, history = run_study(spark, folder, epochs, out)
     TR.save_run(spark, weights, history, _run_id(), out)
     return TR.history_frame(spark, history)
 
 
+def repeated_classification_study(spark: SparkSession, folder: str, runs: int = 3, epochs: int = EPOCHS,
+                                  out: str | None = None) -> DataFrame:
+    """Repeat the study with fresh shuffles, and report how the training curves vary between the runs.
+
+    Each run has a new id, which is also its seed. Models and histories are
+    added to those in ``out``, by default the model folder of ``folder``, whose
+    latest run the scoring jobs use. Runs are trained side by side, since a single one
+    leaves most of a cluster idle; they are saved once all have ended.
+    """
+    out = out or model_folder(spark, folder)
+    first = _run_id()
+    ids = range(first, first + runs)
+    ship_package(spark)
+    with ThreadPoolExecutor(runs) as pool:
+        studies = [pool.submit(inheritable_thread_target(spark)(run_study), spark, folder, epochs,
+                               run_folder(spark, "experiment"), run) for run in ids]
+        for run, study in zip(ids, studies):
+            TR.save_run(spark, *study.result(), run, out)
+    lines = spark.read.parquet(f"{out}/history").where(F.col("line_no").isin(*ids))
+    history = read_history(lines)
+    spread = history.groupBy("metric", "epoch").agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+    mean = F.least(F.greatest("value", "min_value"), "max_value")  # a sum of equal values may round away from them
+    return (mean_curves(history, curve_lengths(lines)).join(spread, ["metric", "epoch"])
+            .select("metric", "epoch", F.col("runs").cast("long").alias("runs"),
+                    F.when(F.col("value").isNotNull(), mean).alias("mean_value"), "min_value", "max_value"))
+
+
 def oversampling_validation(spark: SparkSession, folder: str, epochs: int = CHECK_EPOCHS,
                             out: str | None = None) -> DataFrame:
     """Train on real series only and compare accuracy on real and synthetic

@@ -57,6 +57,17 @@ def read_sequence_lines(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_sequence_lines(Tables(spark, folder).sequence_lines)
 
 
+def import_sequence_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """One data set from text files of ``label|matrix`` lines, each series once under a lasting identity.
+
+    Lines that are no series are written to ``<out>/rejected`` with the reason;
+    ``out`` is a new run folder by default.
+    """
+    series, rejected = S.import_lines(spark.read.text(path), min_width=FEATURES)
+    rejected.write.parquet(os.path.join(out or run_folder(spark, "imported-sequences"), "rejected"))
+    return series
+
+
 def read_delimited_sequences(spark: SparkSession, path: str) -> DataFrame:
     """Parse labelled sequences stored as pipe-separated text files."""
     return S.read_sequences(read_sequences_csv(spark, path), FEATURES)[0]
@@ -403,9 +414,9 @@ SELECT synthetic_id, step, source_step, donor_points[source_step + 1] AS point F
 JITTER_RELATIVE_SQL = f"""
 WITH l AS (SELECT row_no, step, axis, x, {normal_sql(SEED, 'jitter', 'row_no', 'step', 'axis')} AS u
            FROM ({_LONG_SQL}) WHERE step >= 1),
-n AS (SELECT *, sqrt(sum(CASE WHEN x <> 0 THEN u * u ELSE 0 END) OVER (PARTITION BY row_no, step)) AS norm
+n AS (SELECT *, sqrt(sum(u * u) OVER (PARTITION BY row_no, step)) AS norm
       FROM l)
 SELECT row_no, step,
-       list(CASE WHEN norm = 0 THEN x ELSE x + x * {JITTER_RADIUS} * u / norm END ORDER BY axis) AS point
+       list(x + x * {JITTER_RADIUS} * u / norm ORDER BY axis) AS point
 FROM n GROUP BY row_no, step
 """

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobscope.operators import grid as G
+from jobscope.operators import readings as R
 from jobscope.plans import features as P
-from tests.conftest import assert_same_sparse
+from tests.conftest import assert_same, assert_same_sparse
 
 
 def test_align_and_rollups_match_sql(spark, sf0001):
@@ -103,3 +105,31 @@ def test_combined_matrix_holds_every_measured_mean(spark, sf0001):
     points, keys = P._sparse_features(P.grid_inputs(spark, sf0001))
     counts = wide.agg(*[F.count(f"`{f}`") for f in wide.columns[3:]]).first()
     assert len(wide.columns) == 3 + len(P.feature_names(keys)) and sum(counts) == points.count()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_sensor_coverage_matches_sql(spark, which, request):
+    folder = request.getfixturevalue(which)
+    assert_same(P.sensor_coverage(spark, folder), P.SENSOR_COVERAGE_SQL, folder)
+
+
+def test_backfilled_features_match_sql(spark, odd):
+    assert_same(P.backfill_feature_matrix(spark, odd), P.BACKFILLED_FEATURES_SQL, odd)
+
+
+def test_late_values_fill_gaps_and_change_nothing_published(spark):
+    schema = "day date, node_id long, slot int, feature string, value double"
+    days = spark.createDataFrame([(dt.date(2024, 1, 1), 9)], "day date, slots int")
+    cells = {name: spark.createDataFrame([(dt.date(2024, 1, 1), 1, s, "f", v) for s, v in values], schema)
+             for name, values in {"published": [(1, 1.0), (7, 7.0)], "late": [(1, 5.0), (8, 8.0)]}.items()}
+    known = G.complete_cells(cells["published"], cells["late"])
+    got = [(r.slot, r.value, r.source) for r in G.fill_short_gaps(known, days, 4).orderBy("slot").collect()]
+    assert got == [(1, 1.0, "prompt"), (2, 2.0, "filled"), (3, 3.0, "filled"), (4, 4.0, "filled"), (5, 5.0, "filled"),
+                   (7, 7.0, "prompt"), (8, 8.0, "late")]
+
+
+def test_readings_behind_those_of_a_later_day_are_late(spark):
+    day = 86_400_000
+    rows = spark.createDataFrame([(1, 0), (2, day), (3, 0), (4, 2 * day), (5, day), (6, None), (7, 2 * day)], "seq long, epoch_ms long")
+    prompt, late = R.split_by_arrival(rows)
+    assert sorted(r.seq for r in late.collect()) == [3, 5] and prompt.count() == 5

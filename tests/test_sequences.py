@@ -9,6 +9,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from jobscope.functions.draws import normal_vector
 from jobscope.operators import datasets as D
 from jobscope.operators import oversample as O
 from jobscope.operators import sequences as S
@@ -128,13 +129,19 @@ def test_shuffle_cap_and_splits_have_exact_sizes(spark):
 
 
 def test_jitter_laws(spark):
-    mats = [[[1.0, 0.0, -3.0, 250.0], [2.0, 0.0, 5.0, -7.5], [0.5, 0.25, 0.0, 1e6]]] * 5
+    mats = [[[1.0, 0.0, -3.0, 250.0], [2.0, 0.0, 5.0, -7.5], [0.5, 0.25, 0.0, 1e6], [1.0, 2.0, -3.0, 0.1]]] * 5
     seqs = _seqs(spark, mats)
     rel = O.jittered_steps(seqs, O.jitter_relative_points(F.col("points"), F.col("row_no"), 0.01, 9))
     src = {r.row_no: r.points for r in seqs.collect()}
+    steps = seqs.select("row_no", F.explode(F.array(F.lit(1), F.lit(2), F.lit(3))).alias("t"))
+    draws = {(r.row_no, r.t): r.u for r in steps.select(
+        "row_no", "t", normal_vector(9, "jitter", F.lit(4), "row_no", "t").alias("u")).collect()}
     for r in rel.collect():
         p = src[r.row_no][r.step]
-        assert sum(((q - x) / x) ** 2 for q, x in zip(r.point, p) if x != 0) == pytest.approx(1e-4, abs=1e-9)
+        u = draws[r.row_no, r.step]
+        assert r.point == pytest.approx([x + x * 0.01 * ux / math.hypot(*u) for x, ux in zip(p, u)], rel=1e-12)
+        moved = sum(((q - x) / x) ** 2 for q, x in zip(r.point, p) if x != 0)
+        assert moved < 1e-4 if 0 in p else moved == pytest.approx(1e-4, abs=1e-9)
         assert all(q == 0 for q, x in zip(r.point, p) if x == 0)
     ball = O.jittered_steps(seqs, O.jitter_unit_ball_points(F.col("points"), F.col("row_no"), 9))
     for r in ball.collect():
@@ -210,3 +217,16 @@ def test_oversample_profile_counts_both_origins(spark, sf01):
         g = got[key]
         assert (g.real_series, g.synthetic_series, g.longest) == (w["real"], w["synthetic"], w["longest"])
         assert g.min_axis == pytest.approx(min(w["lo"])) and g.max_axis == pytest.approx(max(w["hi"]))
+
+
+def test_imported_lines_keep_one_row_per_series(spark):
+    row = "[" + ", ".join(["1"] * 18) + "]"
+    lines = ["label|timeseries", f"1|[{row}]", f"1|[ {row} ]", f"0|[{row}]", f" 1 |[{row.replace('1', '1.0')}]", "no separator",
+             f"|[{row}]", f"x|[{row}]", "1|[[1, 2]]", "1|[[1 2]]", f"1|[{row}]", "1|a|b", ""]
+    series, rejected = S.import_lines(spark.createDataFrame([(x,) for x in lines], "value string"))
+    got = series.collect()
+    assert sorted((r.label, r.copies, r.steps) for r in got) == [(0, 1, 1), (1, 1, 1), (1, 3, 1)]
+    assert len({r.series_key for r in got}) == 2
+    reasons = {r.value: r.reason for r in rejected.collect()}
+    assert len(reasons) == 7 and reasons[""] == reasons["no separator"] == "no separator" and reasons["1|[[1, 2]]"] == "too narrow"
+    assert sum(r.copies for r in got) + rejected.count() + 1 == len(lines)
