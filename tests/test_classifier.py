@@ -157,3 +157,26 @@ def test_saved_models_score_series_and_jobs(spark, sf0001):
     jobs = C.job_anomaly_scores(spark, sf0001).orderBy("rank").collect()
     assert [r.rank for r in jobs] == list(range(1, len(jobs) + 1))
     assert [r.score for r in jobs] == sorted((r.score for r in jobs), reverse=True)
+
+
+def test_repeated_study_adds_runs_to_the_history(spark, sf001, tmp_path):
+    out = str(tmp_path / "runs")
+    first = C.repeated_classification_study(spark, sf001, runs=2, epochs=1, out=out).collect()
+    assert {(r.epoch, r.runs) for r in first} == {(1, 2)} and len({r.metric for r in first}) == 12
+    assert all(r.min_value <= r.mean_value <= r.max_value for r in first if r.mean_value is not None)
+    loss = next(r for r in first if r.metric == "loss" and r.epoch == 1)
+    assert loss.min_value < loss.max_value  # every run has a shuffle of its own
+    before = {r.line_no: r.line for r in spark.read.parquet(out + "/history").collect()}
+    C.repeated_classification_study(spark, sf001, runs=1, epochs=1, out=out)
+    after = {r.line_no: r.line for r in spark.read.parquet(out + "/history").collect()}
+    assert len(before) == 2 and len(after) == 3 and before.items() <= after.items()
+    latest = spark.read.parquet(out + "/weights").orderBy(F.col("run_id").desc()).first()
+    assert latest.run_id == max(after) and TR.load_weights(spark, out).tolist() == latest.weights
+
+
+def test_synthetic_series_are_as_many_as_asked_for_and_not_empty(spark):
+    schema = "row_no long, label int, steps int, width int, points array<array<double>>"
+    donors = [(i, 1, n, 1, [[float(k)] for k in range(n)]) for i, n in enumerate([1, 2, 3, 4, 5, 30])]
+    made = C._synthetic(spark.createDataFrame(donors, schema), 40, 0).collect()
+    assert len(made) == 40 and all(r.points for r in made)
+    assert C._synthetic(spark.createDataFrame(donors[:2], schema), 5, 0).count() <= 5
