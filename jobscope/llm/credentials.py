@@ -33,7 +33,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 #: The value is only looked at, so that one which is such a word itself can have a value too.
 _CONTEXT = re.compile(r"""\b(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|api[_ ]?key|private[_ ]key)\b"""
-                      r"""["']?(?:\x20is)?\x20*[:=]?\x20*["'`]?(?=([^\s"'`<>]{8,}))""", re.ASCII | re.IGNORECASE)
+                      r"""["']?(?:\x20is)?\x20*(?:[:=]\x20*)?["'`]?(?=([^\s"'`<>]{8,}))""", re.ASCII | re.IGNORECASE)
 
 #: Common parts of chosen passwords, the most common first.
 WORDS = ("password", "admin", "welcome", "letmein", "monkey", "dragon", "master", "login", "hello", "love",
