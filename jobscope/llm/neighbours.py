@@ -203,7 +203,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     forest = Forest(array_folder(spark, "forest"), size)
     forest.build(rows.withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1).drop("n"),
                  parts)
-    asked = rows.where(queries).repartition(parts, "vec_id")
+    # By a hash of its own: after grouping by vec_id, rows dealt by that would stay where they are, few to a task.
+    asked = rows.where(queries).repartition(parts, F.xxhash64("vec_id"))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
