@@ -22,7 +22,8 @@ SPANS = "job_id long, node_id long, start_ts timestamp, end_ts timestamp"
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 @pytest.mark.parametrize("job,sql", [(U.shared_node_exposure, U.SHARED_NODE_EXPOSURE_SQL), (U.job_energy_use, U.JOB_ENERGY_USE_SQL),
                                      (U.attributed_quantiles_exact, U.ATTRIBUTED_QUANTILES_SQL),
-                                     (U.rank_anomaly_features, U.ANOMALY_FEATURES_SQL)])
+                                     (U.rank_anomaly_features, U.ANOMALY_FEATURES_SQL),
+                                     (U.activity_outside_jobs, U.ACTIVITY_OUTSIDE_JOBS_SQL)])
 def test_jobs_match_sql(spark, which, job, sql, request):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), sql, folder)
