@@ -10,7 +10,6 @@ ends in one end token, which is scored too; a null or empty text is just that.
 
 from __future__ import annotations
 
-import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,14 +19,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.arrays import (HashArrays, array_folder, by_shard, shard_bits, shard_of, signed)
+from jobscope.llm.arrays import SHARD_KEYS, HashArrays, array_folder, by_shard, shard_bits, shard_of, signed
+from jobscope.llm.packed import PackedCounts
 from jobscope.llm.words import Words, mix, slices, split_words
 from jobscope.session import ship_package
 
 END = np.uint64(0x9E3779B97F4A7C15)
-BEGIN = np.uint64(0xC2B2AE3D27D4EB4F)
+#: Number of the word before a text; shards of words are far too small to give it to another.
+BEGIN = np.uint64(0xFFFFFF)
 #: Words or n-grams that a counting task combines before it hands them to the shuffle.
-COMBINE = 4_000_000
+COMBINE = 2_000_000
+#: Occurrences of a word whose followers may lie at one place; a more frequent word has more places.
+SPREAD = SHARD_KEYS // 4
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -38,69 +41,72 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return tokens, offsets
 
 
-def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Key of the n-gram whose first n-1 and last n-1 words have the given keys.
+def _number(words: HashArrays, spread: int, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A small number for each token (zero: unknown), and over how many places its followers are spread."""
+    distinct, at = np.unique(tokens, return_inverse=True)
+    (n,) = words.get(distinct)
+    return words.number(distinct)[at], (1 + n // spread).astype(np.uint64)[at]
 
-    The leading bits come from the first words and three bits of the last ones:
-    n-grams of one context lie together, yet a frequent context is split.
+
+@dataclass
+class Grams:
+    """The n-grams that end at each token: ``words[-1]`` is the token, ``words[-2]`` the one before it.
+
+    An n-gram lies at a place that its last context word chooses, so that one task
+    has all counts of that word's company. A frequent word has several places: the
+    word before it chooses among them for ``wide`` n-grams (three words or more),
+    the word after it for ``near`` ones (two words).
     """
-    right = mix(right)
-    near = mix(left * np.uint64(0x9FB21C651E98DF25) + (right & np.uint64(7)))
-    return (near & np.uint64(0xFFFFFF << 40)) | (mix(left + right) >> np.uint64(24))
 
+    words: list[np.ndarray]
+    wide: np.ndarray
+    near: np.ndarray
 
-def _grams(ids: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
-    """Keys of the n-grams of sizes 1 to ``size`` that end at each token.
 
-    The start of a text is padded with a begin token, so that its first words
-    have a context too.
-    """
-    keys = [ids]
-    first = np.zeros(len(ids), dtype=bool)
-    first[offsets[:-1]] = True
-    before = np.array([BEGIN], dtype=np.uint64)  # key of a context of nothing but begin tokens
-    for _ in range(size - 1):
-        left = np.empty_like(ids)
-        left[1:] = keys[-1][:-1]
-        left[first] = before
-        keys.append(_join(left, keys[-1]))
-        before = _join(before, before)
-    return keys
-
-
-def _stored(keys: np.ndarray, size: int) -> np.ndarray:
-    """Keys as the arrays hold them: numbers of single words are spread over all bits."""
-    return mix(keys) if size == 1 else keys
-
-
-def _left(keys: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
-    """For each token the key of the ``size`` words before it, from keys of that size."""
-    before = np.array([BEGIN], dtype=np.uint64)
-    for _ in range(size - 1):
-        before = _join(before, before)
-    left = np.empty_like(keys)
-    left[1:] = keys[:-1]
-    left[offsets[:-1]] = before
-    return left
+def _grams(ids: np.ndarray, spread: np.ndarray, offsets: np.ndarray, order: int) -> Grams:
+    """N-grams of ``order`` words; begin words stand before the first word of a text."""
+    words = [ids]
+    for _ in range(max(order, 3) - 1):
+        before = np.empty_like(ids)
+        before[1:] = words[0][:-1]
+        before[offsets[:-1]] = BEGIN
+        words.insert(0, before)
+    parts = np.empty_like(spread)
+    parts[1:] = spread[:-1]
+    parts[offsets[:-1]] = spread[offsets[1:] - 1]  # as many texts begin as end
+    wide, near = (mix(mix(words[-2]) + mix(words[k]) % parts) for k in (-3, -1))
+    return Grams(words[-order:], wide, near)
+
+
+def _key(words: list[np.ndarray]) -> np.ndarray:
+    key = mix(words[0] + np.uint64(len(words)))
+    for word in words[1:]:
+        key = mix(key * np.uint64(0x9FB21C651E98DF25) + word)
+    return key
 
 
 @dataclass
 class Level:
-    """N-grams of one size: their counts, their contexts, and the three discounts."""
+    """N-grams of one size: their counts, the sums of their contexts, and the three discounts."""
 
     size: int
-    grams: HashArrays
-    contexts: HashArrays
+    grams: PackedCounts
+    contexts: PackedCounts | None
     discounts: np.ndarray
 
 
 @dataclass
 class Model:
-    """A fitted model. ``tokens``: training tokens; ``vocabulary``: distinct ones, the end included."""
+    """A fitted model. ``tokens``: training tokens; ``vocabulary``: distinct ones, the end included.
+
+    ``company``: the sums over all single words, which have no context.
+    """
 
     order: int
+    spread: int
     words: HashArrays
     levels: list[Level]
+    company: np.ndarray
     tokens: int
     vocabulary: int
 
@@ -110,16 +116,24 @@ class Model:
         (count,) = self.words.get(tokens)
         base = np.log10((count + 1.0) / (self.tokens + self.vocabulary + 1.0))
         p = np.full(len(tokens), 1.0 / (self.vocabulary + 1))
-        keys = _grams(self.words.number(tokens), offsets, self.order)
+        grams = _grams(*_number(self.words, self.spread, tokens), offsets, self.order)
+        n = np.zeros(len(tokens), dtype=np.int64)
         for level in self.levels:
-            (n,) = level.grams.get(_stored(keys[level.size - 1], level.size))
+            gram = grams.words[-level.size:]
             if level.size == 1:
-                total, rest = (x[0] for x in level.contexts.get(np.zeros(1, dtype=np.uint64)))
+                sums = np.repeat(self.company[:, None], len(tokens), axis=1)
+                place = mix(gram[0])
             else:
-                left = _left(keys[level.size - 2], offsets, level.size - 1)
-                total, rest = level.contexts.get(_stored(left, level.size - 1))
-            held = np.maximum(n - level.discounts[np.minimum(n, 3).astype(int)], 0)
-            p = np.where(total > 0, held / np.maximum(total, 1) + rest / np.maximum(total, 1) * p, p)
+                place = grams.near if level.size == 2 else grams.wide
+                sums = level.contexts.get(mix(gram[0]) if level.size == 2 else place, _key(gram[:-1]))
+                known = np.empty(len(tokens), dtype=bool)
+                known[1:] = n[:-1] > 0
+                known[offsets[:-1]] = self.tokens > 0
+                sums[:2, known & (sums[0] == 0)] = 1  # contexts seen once are not stored
+            (n,) = level.grams.get(place, _key(gram))
+            held = np.maximum(n - level.discounts[np.minimum(n, 3)], 0)
+            total, rest = np.maximum(sums[0], 1), level.discounts[1:] @ sums[1:]
+            p = np.where(sums[0] > 0, held / total + rest / total * p, p)
         sums = [np.add.reduceat(x, offsets[:-1]) for x in ((count > 0).astype(np.int64), base, np.log10(p))]
         return np.diff(offsets), *sums
 
@@ -143,43 +157,71 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(task, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _count_grams(docs: DataFrame, words: HashArrays, size: int, bits: int) -> DataFrame:
-    """Distinct n-grams by their leading part ``left`` and closing part ``right``.
+def _distinct(words: list[np.ndarray], *n: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Distinct n-grams, with the sum of ``n`` or, without it, the number of rows of each."""
+    _, first, at, rows = np.unique(_key(words), return_index=True, return_inverse=True, return_counts=True)
+    return [w[first] for w in words], np.bincount(at, n[0], len(first)).astype(np.int64) if n else rows
+
+
+def _packed(columns: list[np.ndarray]) -> bytes:
+    """Numbers as bytes of equal weight side by side, which compress well when the first column is sorted."""
+    columns = [np.diff(columns[0], prepend=np.uint64(0)), *columns[1:]]
+    raw = np.stack(columns).view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+    return len(columns[0]).to_bytes(8, "little") + pa.compress(raw.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, columns: int) -> np.ndarray:
+    rows = int.from_bytes(data[:8], "little")
+    raw = pa.decompress(data[8:], decompressed_size=columns * rows * 8, codec="zstd", asbytes=True)
+    planes = np.frombuffer(raw, dtype=np.uint8).reshape(columns, 8, rows)
+    made = planes.transpose(0, 2, 1).copy().view(np.uint64)[:, :, 0]
+    made[0] = np.cumsum(made[0], dtype=np.uint64)
+    return made
 
-    ``middle`` is what the two share: the context of ``right``. A task combines
-    its n-grams before the shuffle, so a frequent one reaches its shard as a
-    few rows.
-    """
-    names = ["left", "middle", "right"]
 
+def _count_grams(docs: DataFrame, words: HashArrays, spread: int, order: int, bits: int) -> DataFrame:
+    """N-grams of ``order`` words with their counts, packed, for the shards of their places.
+
+    ``role`` says what a shard does with them: 1 for n-grams of three words and
+    more, 2 for those of two, 0 for both, where the two have the same place. A task
+    combines its n-grams first, so a frequent one reaches its shard as a few rows.
+    """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []
 
         def combined() -> pa.RecordBatch:
-            left, middle, right = (np.concatenate(x) for x in zip(*held))
+            columns = [np.concatenate(x) for x in zip(*held)]
             held.clear()
-            order = np.lexsort((right, left))  # rows of one context in a row take less room
-            left, right = left[order], right[order]
-            at = np.flatnonzero(np.concatenate([[True], (left[1:] != left[:-1]) | (right[1:] != right[:-1])]))
-            n = np.diff(np.append(at, len(left)))
-            left, middle, right = left[at], middle[order[at]], right[at]
-            shard = (_join(left, right) >> np.uint64(64 - bits) if bits else at * 0).astype(np.int32)
+            by = np.lexsort(columns[::-1])
+            columns = [c[by] for c in columns]
+            new = np.ones(len(by), dtype=bool)
+            new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+            first = np.flatnonzero(new)
+            target, *columns = (c[first] for c in columns)
+            columns.append(np.diff(np.append(first, len(by))).astype(np.uint64))
+            targets, at = np.unique(target, return_index=True)
+            parts = [_packed([c[a:b] for c in columns]) for a, b in zip(at, np.append(at[1:], len(target)))]
             return pa.RecordBatch.from_arrays(
-                [pa.array(shard), *(pa.array(signed(x)) for x in (left, middle, right)), pa.array(n)],
-                ["shard", *names, "n"])
+                [pa.array((targets // 3).astype(np.int32)), pa.array((targets % 3).astype(np.int32)),
+                 pa.array(parts, pa.binary())], ["shard", "role", "grams"])
 
         for batch in slices(batches):
             tokens, offsets = _tokens(split_words(batch.column("text"), lower=True))
-            keys = _grams(words.number(tokens), offsets, size - 1)
-            middle = _left(keys[-2], offsets, size - 2) if size > 2 else np.zeros(len(tokens), dtype=np.uint64)
-            held.append([_left(keys[-1], offsets, size - 1), middle, keys[-1]])
+            grams = _grams(*_number(words, spread, tokens), offsets, order)
+            columns = [grams.words[-2], *grams.words[:-2], grams.words[-1]]
+            wide, near = ((x >> np.uint64(64 - bits) if bits else x * np.uint64(0)) * np.uint64(3)
+                          for x in (grams.wide, grams.near))
+            apart = wide != near
+            held.append([np.where(apart, near + np.uint64(2), near), *columns])
+            if order > 2:
+                held.append([wide[apart] + np.uint64(1), *(c[apart] for c in columns)])
             if sum(len(x[0]) for x in held) >= COMBINE:
                 yield combined()
         if held:
             yield combined()
 
-    rows = docs.select("text").mapInArrow(task, "shard int, left long, middle long, right long, n long")
-    return (rows.repartition(1 << bits, "shard").groupBy("shard", *names).agg(F.sum("n").alias("n")))
+    return (docs.select("text").mapInArrow(task, "shard int, role int, grams binary")
+            .repartitionById(1 << bits, F.col("shard")))
 
 
 def _discounts(n1: float, n2: float, n3: float, n4: float) -> np.ndarray:
@@ -190,25 +232,87 @@ def _discounts(n1: float, n2: float, n3: float, n4: float) -> np.ndarray:
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 1, 2, 3])
 
 
-_CONTEXT = "key long, context long, n long, n1 long, n2 long, n3 long"
+_SUMS = ["n", "n1", "n2", "n3", "n4"]
+
+
+def _sums(n: np.ndarray, by: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per distinct ``by``: its first row, and the sum of ``n`` and the rows with n = 1, n = 2, and n >= 3."""
+    _, first, at = np.unique(by, return_index=True, return_inverse=True)
+    return first, np.stack([np.bincount(at, x, len(first)) for x in (n, n == 1, n == 2, n >= 3)]).astype(np.int64)
+
+
+def _rows(kind: str, key: np.ndarray, *sums: np.ndarray) -> pa.RecordBatch:
+    """Sums that several shards may share: of a context word, of a word's company, or of a whole level."""
+    columns = [*sums, *[np.zeros(len(key), dtype=np.int64)] * (len(_SUMS) - len(sums))]
+    return pa.RecordBatch.from_arrays([pa.array([kind] * len(key), pa.string()), pa.array(key.astype(np.int64)),
+                                       *map(pa.array, columns)], ["kind", "key", *_SUMS])
 
 
-def _context_sums(key: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
-    """Per distinct key: the sum of ``n`` and how many of its rows have n = 1, 2, and 3 or more."""
-    order = np.argsort(key)
-    keys, first = np.unique(key[order], return_index=True)
-    n = n[order]
-    return [signed(keys), *(np.add.reduceat(x.astype(np.int64), first)
-                            for x in (n, n == 1, n == 2, n >= 3))] if len(keys) else [signed(keys)] * 5
+def _seen(size: int, n: np.ndarray) -> pa.RecordBatch:
+    return _rows("level", np.array([size]), *(np.array([x]) for x in (n.sum(), *((n == k).sum() for k in (1, 2, 3, 4)))))
+
+
+def _store(packed: DataFrame, tables: dict[str, PackedCounts], order: int) -> DataFrame:
+    """Write the n-grams of two words and more, and return what is left to add up across shards."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, dict[int, list[np.ndarray]]] = {}
+        for batch in batches:
+            for shard, role, grams in zip(*(c.to_pylist() for c in batch.columns)):
+                parts.setdefault(shard, {}).setdefault(role, []).append(_unpacked(grams, order + 1))
+        for shard in sorted(parts):
+            roles = parts.pop(shard)
+            for role in (1, 2):
+                if not (mine := roles.get(0, []) + roles.get(role, [])):
+                    continue
+                context, *others, n = np.concatenate(mine, axis=1)
+                words, n = _distinct([*others[:-1], context, others[-1]], n)
+                for size in range(order, 2 if role == 1 else 1, -1):
+                    if (size > 2) == (role == 1):
+                        tables[f"grams-{size}"].put(shard, _key(words), n)
+                        yield _seen(size, n)
+                        first, sums = _sums(n, _key(words[:-1]))
+                        if size > 2:
+                            more = sums[0] > 1
+                            tables[f"contexts-{size}"].put(shard, _key([w[first[more]] for w in words[:-1]]), *sums[:, more])
+                        else:
+                            yield _rows("context", words[0][first], *sums)
+                            yield _rows("word", *np.unique(words[1], return_counts=True))
+                    if size > 2:
+                        words, n = _distinct(words[1:])
+
+    return (packed.mapInArrow(task, "kind string, key long, " + ", ".join(f"{c} long" for c in _SUMS))
+            .groupBy("kind", "key").agg(*[F.sum(c).alias(c) for c in _SUMS]))
+
+
+def _store_words(rows: DataFrame, table: PackedCounts) -> None:
+    """Write the sums of single words, each at the place that its number gives."""
+    names = _SUMS[:table.columns]
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = mix(batch.column("key").to_numpy().view(np.uint64))
+            shard = place >> np.uint64(64 - table.bits) if table.bits else place * np.uint64(0)
+            yield pa.RecordBatch.from_arrays([pa.array(shard.astype(np.int32)), *batch.columns], ["shard", "key", *names])
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, (key, *sums) in by_shard(batches, ["key", *names]):
+            table.put(shard, _key([key.view(np.uint64)]), *sums)
+            yield pa.RecordBatch.from_pydict({"n": [len(key)]})
+
+    schema = ", ".join(f"{c} long" for c in ["key", *names])
+    (rows.select("key", *names).mapInArrow(places, f"shard int, {schema}")
+     .repartitionById(1 << table.bits, F.col("shard")).mapInArrow(task, "n long").agg(F.sum("n")).collect())
 
 
 def fit(docs: DataFrame, order: int = 3) -> Model:
-    """Count the n-grams of the column ``text`` of ``docs`` and store the model.
+    """Count the n-grams of the column ``text`` of ``docs`` and store the model; ``order`` is 2 or more.
 
     The highest order keeps its counts; a lower order counts in how many
     different words' company an n-gram occurs. ``docs`` may be empty: every
     token then has the same probability.
     """
+    if order < 2:
+        raise ValueError("the model needs an order of 2 or more")
     spark = docs.sparkSession
     ship_package(spark)
     folder = array_folder(spark, "language-model")
@@ -219,65 +323,26 @@ def fit(docs: DataFrame, order: int = 3) -> Model:
     table.write(by_key.repartition(1 << table.bits, "shard"))
     words.unpersist()
 
-    bits = shard_bits(tokens)
-    levels = []
-    for size in range(order, 1, -1):
-        top = HashArrays(os.path.join(folder, f"grams-{size}"), bits, {"n": "uint32"})
-
-        def task(batches: Iterator[pa.RecordBatch], top=top, highest=size == order) -> Iterator[pa.RecordBatch]:
-            for shard, (left, middle, right, n) in by_shard(batches, ["left", "middle", "right", "n"]):
-                left, middle, right = (x.view(np.uint64) for x in (left, middle, right))
-                if highest:
-                    top.put(shard, _join(left, right), np.minimum(n, 0xFFFFFFFF))
-                    yield _sums_batch(0, _stored(left, size - 1), np.zeros(len(left), dtype=np.int64), n)
-                    seen = np.arange(1, 5)
-                    yield _rows(1, seen, seen * 0, [(n == k).sum() for k in seen])
-                keys, at, n = np.unique(right, return_index=True, return_counts=True)
-                yield _rows(2, signed(_stored(keys, size - 1)), signed(_stored(middle[at], size - 2)), n)
-
-        sums = (_count_grams(docs, table, size, bits).mapInArrow(task, f"kind int, {_CONTEXT}")
-                .groupBy("kind", "key", "context").agg(*[F.sum(c).alias(c) for c in ("n", "n1", "n2", "n3")]))
-        path = os.path.join(folder, f"sums-{size}")
-        sums.write.parquet("file:" + path)
-        sums = spark.read.parquet("file:" + path)
-        if size == order:
-            levels.append(_level(size, top, sums.where("kind = 0"), sums.where("kind = 1"), folder))
-        lower = sums.where("kind = 2").select("key", "context", "n")
-        n_lower = lower.count()
-        grams = HashArrays(os.path.join(folder, f"grams-{size - 1}"), shard_bits(n_lower), {"n": "uint32"})
-        grams.write(lower.withColumn("shard", shard_of(F.col("key"), grams.bits))
-                    .repartition(1 << grams.bits, "shard"))
-        contexts = lower.groupBy(F.col("context").alias("key")).agg(
-            F.sum("n").alias("n"), *[F.count_if(c).alias(name) for name, c in (
-                ("n1", F.col("n") == 1), ("n2", F.col("n") == 2), ("n3", F.col("n") >= 3))])
-        seen = lower.where("n <= 4").groupBy(F.col("n").alias("key")).agg(F.count("n").alias("n"))
-        levels.append(_level(size - 1, grams, contexts, seen, folder))
-    return Model(order, table, levels[::-1], int(tokens), int(vocabulary))
-
-
-def _rows(kind: int, key: np.ndarray, context: np.ndarray, *sums: np.ndarray) -> pa.RecordBatch:
-    zeros = np.zeros(len(key), dtype=np.int64)
-    columns = [np.full(len(key), kind, dtype=np.int32), key, context, *sums, *[zeros] * (4 - len(sums))]
-    return pa.RecordBatch.from_arrays([pa.array(np.asarray(c)) for c in columns],
-                                      ["kind", "key", "context", "n", "n1", "n2", "n3"])
-
-
-def _sums_batch(kind: int, key: np.ndarray, context: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    keys, *sums = _context_sums(key, n)
-    return _rows(kind, keys, context[:len(keys)], *sums)
-
-
-def _level(size: int, grams: HashArrays, contexts: DataFrame, seen: DataFrame, folder: str) -> Level:
-    """Turn context sums into stored totals and left-over mass; ``seen``: n-grams by small count."""
-    some = {r["key"]: r["n"] for r in seen.select("key", "n").collect()}  # four rows at most
-    d = _discounts(*[float(some.get(k, 0)) for k in (1, 2, 3, 4)])
-    held = contexts.select("key", F.col("n").cast("double").alias("total"), (
-        d[1] * F.col("n1") + d[2] * F.col("n2") + d[3] * F.col("n3")).alias("rest"))
-    table = HashArrays(os.path.join(folder, f"contexts-{size}"), shard_bits(held.count()),
-                       {"total": "float64", "rest": "float64"})
-    table.write(held.withColumn("shard", shard_of(F.col("key"), table.bits))
-                .repartition(1 << table.bits, "shard"))
-    return Level(size, grams, table, d)
+    def counts(name: str, bits: int, columns: int = 1) -> PackedCounts:
+        return PackedCounts(os.path.join(folder, name), bits, columns)
+
+    bits, spread = shard_bits(tokens), SPREAD
+    tables = {f"grams-{size}": counts(f"grams-{size}", bits) for size in range(2, order + 1)}
+    tables |= {f"contexts-{size}": counts(f"contexts-{size}", bits, 4) for size in range(3, order + 1)}
+    tables |= {"grams-1": counts("grams-1", table.bits), "contexts-2": counts("contexts-2", table.bits, 4)}
+    path = "file:" + os.path.join(folder, "sums")
+    _store(_count_grams(docs, table, spread, order, bits), tables, order).write.parquet(path)
+    sums = spark.read.parquet(path)
+    company = sums.where("kind = 'word'")
+    _store_words(company, tables["grams-1"])
+    _store_words(sums.where("kind = 'context' AND n > 1"), tables["contexts-2"])
+    seen = {r["key"]: r for r in sums.where("kind = 'level'").collect()}  # one row per order
+    single = company.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") >= 3).alias("more"),
+                         *[F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]).first()
+    levels = [Level(size, tables[f"grams-{size}"], tables.get(f"contexts-{size}"), _discounts(
+        *[float(r[c]) if r else 0.0 for c in _SUMS[1:]])) for size in range(1, order + 1)
+        for r in [single if size == 1 else seen.get(size)]]
+    return Model(order, spread, table, levels, np.array([single[c] for c in ("n", "n1", "n2", "more")]), int(tokens), int(vocabulary))
 
 
 def score(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
