@@ -41,11 +41,12 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return tokens, offsets
 
 
-def _number(words: HashArrays, spread: int, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A small number for each token (zero: unknown), and over how many places its followers are spread."""
+def _number(words: HashArrays, spread: int, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per distinct token: a small number (zero: unknown), over how many places its followers are spread,
+    and its count. The last array leads from the tokens to these."""
     distinct, at = np.unique(tokens, return_inverse=True)
     (n,) = words.get(distinct)
-    return words.number(distinct)[at], (1 + n // spread).astype(np.uint64)[at]
+    return words.number(distinct), (1 + n // spread).astype(np.uint64), n, at
 
 
 @dataclass
@@ -113,24 +114,30 @@ class Model:
     def score(self, words: Words) -> tuple[np.ndarray, ...]:
         """Per text: tokens, known tokens, add-one unigram and model log10 probability."""
         tokens, offsets = _tokens(words)
-        (count,) = self.words.get(tokens)
+        numbers, spread, count, at = _number(self.words, self.spread, tokens)
+        count = count[at]
         base = np.log10((count + 1.0) / (self.tokens + self.vocabulary + 1.0))
         p = np.full(len(tokens), 1.0 / (self.vocabulary + 1))
-        grams = _grams(*_number(self.words, self.spread, tokens), offsets, self.order)
+        grams = _grams(numbers[at], spread[at], offsets, self.order)
+        single = np.append(numbers, BEGIN)  # what concerns one word alone is looked up once for each
+        before = np.empty_like(at)
+        before[1:] = at[:-1]
+        before[offsets[:-1]] = len(numbers)
         n = np.zeros(len(tokens), dtype=np.int64)
         for level in self.levels:
             gram = grams.words[-level.size:]
+            place = grams.near if level.size == 2 else grams.wide
             if level.size == 1:
                 sums = np.repeat(self.company[:, None], len(tokens), axis=1)
-                place = mix(gram[0])
             else:
-                place = grams.near if level.size == 2 else grams.wide
-                sums = level.contexts.get(mix(gram[0]) if level.size == 2 else place, _key(gram[:-1]))
+                sums = (level.contexts.get(mix(single), _key([single]))[:, before] if level.size == 2
+                        else level.contexts.get(place, _key(gram[:-1])))
                 known = np.empty(len(tokens), dtype=bool)
                 known[1:] = n[:-1] > 0
                 known[offsets[:-1]] = self.tokens > 0
                 sums[:2, known & (sums[0] == 0)] = 1  # contexts seen once are not stored
-            (n,) = level.grams.get(place, _key(gram))
+            n = (level.grams.get(mix(single), _key([single]))[0, at] if level.size == 1
+                 else level.grams.get(place, _key(gram))[0])
             held = np.maximum(n - level.discounts[np.minimum(n, 3)], 0)
             total, rest = np.maximum(sums[0], 1), level.discounts[1:] @ sums[1:]
             p = np.where(sums[0] > 0, held / total + rest / total * p, p)
@@ -207,7 +214,8 @@ def _count_grams(docs: DataFrame, words: HashArrays, spread: int, order: int, bi
 
         for batch in slices(batches):
             tokens, offsets = _tokens(split_words(batch.column("text"), lower=True))
-            grams = _grams(*_number(words, spread, tokens), offsets, order)
+            numbers, places, _, at = _number(words, spread, tokens)
+            grams = _grams(numbers[at], places[at], offsets, order)
             columns = [grams.words[-2], *grams.words[:-2], grams.words[-1]]
             wide, near = ((x >> np.uint64(64 - bits) if bits else x * np.uint64(0)) * np.uint64(3)
                           for x in (grams.wide, grams.near))

@@ -54,14 +54,15 @@ class PackedCounts:
     def _shard(self, shard: int) -> dict[str, np.ndarray] | None:
         if shard not in self._open:
             there = os.path.exists(self._path(shard, "key"))
-            self._open[shard] = {n: np.load(self._path(shard, n), mmap_mode="r")
+            self._open[shard] = {n: np.asarray(np.load(self._path(shard, n), mmap_mode="r"))
                                  for n in ("key", "count", "large", "start")} if there else None
         return self._open[shard]
 
     def get(self, places: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """One row of counts per column, in the order of ``keys``; zero where a key is not in the table."""
         found = np.zeros((self.columns, len(keys)), dtype=np.int64)
-        shards = (places >> np.uint64(64 - self.bits)).astype(np.int64) if self.bits else np.zeros(len(keys), np.int64)
+        small = np.min_scalar_type((1 << self.bits) - 1)  # narrow numbers are sorted by radix
+        shards = (places >> np.uint64(64 - self.bits) if self.bits else places * np.uint64(0)).astype(small)
         order = np.argsort(shards, kind="stable")
         cuts = np.searchsorted(shards[order], np.arange((1 << self.bits) + 1))
         for shard in np.flatnonzero(np.diff(cuts)):
