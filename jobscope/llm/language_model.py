@@ -164,10 +164,18 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(task, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def _groups(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, and where each of them starts in it."""
+    order = np.argsort(key)
+    key = key[order]
+    return order, np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+
+
 def _distinct(words: list[np.ndarray], *n: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Distinct n-grams, with the sum of ``n`` or, without it, the number of rows of each."""
-    _, first, at, rows = np.unique(_key(words), return_index=True, return_inverse=True, return_counts=True)
-    return [w[first] for w in words], np.bincount(at, n[0], len(first)).astype(np.int64) if n else rows
+    order, first = _groups(_key(words))
+    rows = np.diff(np.append(first, len(order)))
+    return [w[order[first]] for w in words], np.add.reduceat(n[0][order].astype(np.int64), first) if n else rows
 
 
 def _packed(columns: list[np.ndarray]) -> bytes:
@@ -199,7 +207,11 @@ def _count_grams(docs: DataFrame, words: HashArrays, spread: int, order: int, bi
         def combined() -> pa.RecordBatch:
             columns = [np.concatenate(x) for x in zip(*held)]
             held.clear()
-            by = np.lexsort(columns[::-1])
+            # By target, then context, then a hash of the rest. Where that is too short to tell
+            # two n-grams apart, one may stay in two rows, which its shard adds up.
+            low = np.uint64(42 - bits)
+            by = np.argsort((columns[0] << np.uint64(62 - bits)) | ((columns[1] & ((np.uint64(1) << low) - np.uint64(1)))
+                            << np.uint64(20)) | (_key(columns[2:]) >> np.uint64(44)))
             columns = [c[by] for c in columns]
             new = np.ones(len(by), dtype=bool)
             new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
@@ -245,8 +257,9 @@ _SUMS = ["n", "n1", "n2", "n3", "n4"]
 
 def _sums(n: np.ndarray, by: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per distinct ``by``: its first row, and the sum of ``n`` and the rows with n = 1, n = 2, and n >= 3."""
-    _, first, at = np.unique(by, return_index=True, return_inverse=True)
-    return first, np.stack([np.bincount(at, x, len(first)) for x in (n, n == 1, n == 2, n >= 3)]).astype(np.int64)
+    order, first = _groups(by)
+    n = n[order]
+    return order[first], np.stack([np.add.reduceat(x.astype(np.int64), first) for x in (n, n == 1, n == 2, n >= 3)])
 
 
 def _rows(kind: str, key: np.ndarray, *sums: np.ndarray) -> pa.RecordBatch:
