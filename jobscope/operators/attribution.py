@@ -11,7 +11,7 @@ has at most ``8 h / bucket + 1`` copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.functions.values import parse_value
@@ -108,19 +108,25 @@ def reading_quantiles(attributed: DataFrame, accuracy: int = 10_000) -> DataFram
     ).select("job_id", "metric", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
-def device_readings(readings: DataFrame) -> DataFrame:
-    """Readings of shared devices (``asetek-r``, ``liteon-k``) with group and side.
+def device_place(node: str) -> tuple[Column, Column, Column]:
+    """Kind, node group and side of the shared device that column ``node`` names; the kind of others is empty.
 
     ``asetek-r`` serves node group r; ``liteon-k`` serves group (k + 1) div 2,
     side A when k is odd and B when even. Node ids of group r are
     ``(r - 1) * 15 + 1 .. r * 15``.
     """
-    kind = F.regexp_extract("node", r"^(asetek|liteon)-([0-9]+)$", 1)
-    num = F.regexp_extract("node", r"^(asetek|liteon)-([0-9]+)$", 2).cast("bigint")
+    kind = F.regexp_extract(node, r"^(asetek|liteon)-([0-9]+)$", 1)
+    num = F.regexp_extract(node, r"^(asetek|liteon)-([0-9]+)$", 2).cast("bigint")
     group = F.when(kind == "asetek", num).otherwise(F.floor((num + 1) / 2))
     side = F.when(kind == "liteon", F.when(F.pmod(num, F.lit(2)) == 1, F.lit("A")).otherwise(F.lit("B")))
+    return kind, group.cast("bigint"), side
+
+
+def device_readings(readings: DataFrame) -> DataFrame:
+    """Readings of shared devices (``asetek-r``, ``liteon-k``) with group and side."""
+    kind, group, side = device_place("node")
     return (readings.where(kind != "")
-            .select("seq", F.col("node").alias("device"), group.cast("bigint").alias("group"),
+            .select("seq", F.col("node").alias("device"), group.alias("group"),
                     side.alias("side"), "metric", millis_to_ts("epoch_ms").alias("ts"),
                     parse_value("value").alias("value")))
 
