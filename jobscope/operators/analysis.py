@@ -19,6 +19,8 @@ from jobscope.functions.timeutil import millis_to_ts
 from jobscope.functions.values import parse_value
 from jobscope.operators.common import small_side
 
+HOUR_US = 3600 * 10 ** 6
+
 
 def tagged_metrics(catalog_rows: DataFrame) -> DataFrame:
     """Metrics the catalog lists with component tags. Taken from the small
@@ -95,6 +97,43 @@ def covariance(wide: DataFrame, features: list[str]) -> np.ndarray:
     return cov
 
 
+def leading_components(cov: np.ndarray, share: float) -> np.ndarray:
+    """The fewest leading eigenvectors, as columns, that together hold ``share`` of the total variance."""
+    values, vectors = np.linalg.eigh(cov)
+    held = np.cumsum(values[::-1])
+    count = int(np.searchsorted(held, share * held[-1])) + 1 if held[-1] > 0 else 0
+    return vectors[:, ::-1][:, :count]
+
+
+def pattern_errors(standardized: DataFrame, features: list[str], share: float = 0.95) -> DataFrame:
+    """``node_id, hour, error, worst_feature``: how far each row of the matrix is from the usual pattern.
+
+    The pattern is the space of the leading principal components that hold
+    ``share`` of the variance. ``error`` is the squared distance to it, and
+    ``worst_feature`` the column that adds most to it (the first of ``features``
+    among equals). Only the ``d x d`` covariance reaches the driver.
+    """
+    usual = leading_components(covariance(standardized, features), share)
+    outside = np.eye(len(features)) - usual @ usual.T  # takes a row to its part outside the pattern
+    row = F.array(*[F.col(f"`{f}`") for f in features])
+    squares = F.transform(F.lit(outside.tolist()), lambda weights: F.pow(F.aggregate(
+        F.zip_with(weights, "row", lambda w, x: w * x), F.lit(0.0), lambda total, x: total + x), F.lit(2.0)))
+    parts = standardized.select("node_id", "hour", row.alias("row")).select("node_id", "hour", squares.alias("squares"))
+    return parts.select(
+        "node_id", "hour", F.aggregate("squares", F.lit(0.0), lambda total, x: total + x).alias("error"),
+        F.element_at(F.lit(features), F.array_position("squares", F.array_max("squares")).cast("int")).alias("worst_feature"))
+
+
+def jobs_per_hour(allocations: DataFrame, labels: DataFrame) -> DataFrame:
+    """``node_id, hour, jobs, logged``: the jobs that ran on a node in an hour, and how many of them have label 1."""
+    first, last = (F.floor(t / F.lit(HOUR_US)) for t in (F.unix_micros("start_ts"), F.unix_micros("end_ts") - 1))
+    ran = (allocations.where("end_ts > start_ts").select("node_id", "job_id", F.explode(F.sequence(first, last)).alias("number"))
+           .select("node_id", "job_id", F.timestamp_micros(F.col("number") * F.lit(HOUR_US)).alias("hour")).distinct())
+    odd = labels.where(F.col("label") == 1).select("job_id", "label").distinct()
+    return ran.join(small_side(odd), "job_id", "left").groupBy("node_id", "hour").agg(
+        F.sort_array(F.collect_list("job_id")).alias("jobs"), F.count("label").alias("logged"))
+
+
 def pca_report(standardized: DataFrame, features: list[str]) -> DataFrame:
     """``component, feature, var_pct, loading`` for every component.
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobscope.operators import analysis as A
 from jobscope.operators import readings as R
 from jobscope.operators.catalog import read_catalog
+from jobscope.plans import jobs as jobs_plans
 from jobscope.plans.catalog import CATALOG_ROWS_SQL
 from jobscope.plans.jobs import PARSED_VALUE_SQL
 from jobscope.plans.readings import EXCLUDE_FOR_ANALYSIS_SQL
@@ -51,6 +53,18 @@ def pca_report(spark: SparkSession, folder: str, out: str | None = None) -> Data
     return spark.read.schema(REPORT_SCHEMA).option("header", True).csv(path)
 
 
+def unusual_node_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """In which hours did a node's sensors break their usual pattern, and which jobs ran there then?"""
+    checkpoint_root(spark)
+    long = long_matrix(spark, folder).checkpoint()
+    features = feature_list(long)
+    errors = A.pattern_errors(A.standardized_matrix(long, features).checkpoint(), features)
+    ran = A.jobs_per_hour(jobs_plans.allocations(spark, folder), jobs_plans.label_jobs(spark, folder))
+    return errors.join(ran, ["node_id", "hour"], "left").select(
+        "node_id", "hour", "error", "worst_feature", F.coalesce("jobs", F.array().cast("array<bigint>")).alias("jobs"),
+        F.coalesce("logged", F.lit(0).cast("long")).alias("logged"))
+
+
 # Reference SQL (DuckDB).
 
 #: The analysis matrix in long form.
@@ -70,3 +84,12 @@ s AS (SELECT feature, avg(value) AS m, stddev_pop(value) AS sd, min(value) = max
 SELECT node_id, hour, feature, CASE WHEN flat THEN 0.0 ELSE (value - m) / sd END AS z
 FROM l JOIN s USING (feature)
 """
+
+#: The jobs that ran on each node in each UTC hour.
+JOBS_PER_HOUR_SQL = f"""
+WITH a AS (SELECT DISTINCT node_id, job_id, unnest(generate_series(date_trunc('hour', start_ts), end_ts - INTERVAL 1 MICROSECOND,
+                                                                   INTERVAL 1 HOUR)) AS hour
+           FROM ({jobs_plans.ALLOCATIONS_SQL}) WHERE end_ts > start_ts)
+SELECT node_id, hour, list(job_id ORDER BY job_id) AS jobs, count(*) FILTER (WHERE label = 1) AS logged
+FROM a JOIN ({jobs_plans.LABEL_JOBS_SQL}) USING (job_id) GROUP BY ALL
+"""
