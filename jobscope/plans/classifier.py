@@ -36,6 +36,7 @@ from jobscope.sources.tables import Tables
 EPOCHS = 40
 CHECK_EPOCHS = 30
 ANOMALY_TARGET = 500
+TRAINING_ANOMALIES = 400
 CHECK_HEAD, CHECK_TAIL, CHECK_SYNTHETIC = 66, 22, 44
 
 
@@ -221,6 +222,67 @@ def oversampling_validation(spark: SparkSession, folder: str, epochs: int = CHEC
     return E.accuracy_by_origin(predicted).select("origin", "series", "accuracy")
 
 
+def beginnings(seqs: DataFrame, percents: range = range(10, 101, 10)) -> DataFrame:
+    """Each series cut after the first ``percent`` of its steps, rounded up, and standardised over those alone."""
+    cut = seqs.withColumn("percent", F.explode(F.lit(list(percents))))
+    steps = F.ceil(F.col("percent") * F.size("points") / F.lit(100)).cast("int")
+    return prepared(cut.withColumn("points", F.slice("points", F.lit(1), steps)))
+
+
+def detection_delay(spark: SparkSession, folder: str, epochs: int = EPOCHS, out: str | None = None) -> DataFrame:
+    """How early in a run does the classifier recognise an anomalous job?
+
+    The model is trained on whole series of the stratified split. ``scores`` under
+    ``out`` holds every test series' score at each percentage of its length.
+    """
+    split = real_split(spark, folder).persist()
+    weights, _ = TR.fit(_keyed(prepared(split.where("split = 'train'")), "R", "row_no"), None, epochs=epochs, seed=SP.SEED)
+    tests = _keyed(beginnings(split.where("split = 'test'")), "R", "row_no")
+    path = os.path.join(out or run_folder(spark, "detection-delay"), "scores")
+    (TR.score(tests, weights, keep=("row_no", "percent")).select("row_no", "percent", "label", F.col("prob").alias("score"))
+     .write.mode("overwrite").parquet(path))
+    split.unpersist()
+    return E.detection_quality(spark.read.parquet(path).withColumnRenamed("percent", "run_id")).withColumnRenamed("run_id", "percent")
+
+
+def synthetic_data_benefit(spark: SparkSession, folder: str, epochs: int = EPOCHS, out: str | None = None) -> DataFrame:
+    """Do synthetic anomalies in the training data help to recognise real ones not seen before?
+
+    Two models are trained side by side with one seed: on the real training series
+    alone, and with synthetic anomalies made from these, up to ``TRAINING_ANOMALIES`` in all.
+    ``scores`` under ``out`` holds both models' scores of every test series.
+    """
+    columns = ["key", "label", "points"]
+    split = _keyed(prepared(real_split(spark, folder)), "R", "row_no").persist()
+    train, tests = (split.where(F.col("split") == part) for part in ("train", "test"))
+    anomalies = train.where(F.col("label") == 1)
+    donors = anomalies.where(F.col("steps") > 0)
+    missing = max(0, TRAINING_ANOMALIES - anomalies.count()) if donors.limit(1).count() else 0
+    mixed = train.select(*columns)
+    if missing:
+        mixed = mixed.unionByName(_synthetic(donors, missing, 0).select(*columns))
+    path = os.path.join(out or run_folder(spark, "synthetic-benefit"), "scores")
+    sets = {"real": train.select(*columns), "mixed": mixed.persist()}
+    ship_package(spark)
+    with ThreadPoolExecutor(len(sets)) as pool:
+        fits = {name: pool.submit(inheritable_thread_target(spark)(TR.fit), rows, None, epochs=epochs, seed=SP.SEED)
+                for name, rows in sets.items()}
+        for name, fit in fits.items():
+            (TR.score(tests, fit.result()[0], keep=("row_no",)).select("row_no", F.lit(name).alias("run_id"), "label", F.col("prob").alias("score"))
+             .write.mode("append").parquet(path))
+    counts = [(name, rows.where("label = 0").count(), rows.where("label = 1").count()) for name, rows in sets.items()]
+    real = counts[0][2]
+    trained = spark.createDataFrame([(*c, c[2] - real) for c in counts],
+                                    "run_id string, train_normal long, train_anomalous long, synthetic long")
+    sets["mixed"].unpersist()
+    split.unpersist()
+    tested = E.detection_quality(spark.read.parquet(path))
+    return trained.join(tested, "run_id", "left").select(
+        F.col("run_id").alias("training"), "train_normal", "train_anomalous", "synthetic",
+        F.coalesce(F.col("series") - F.col("anomalies"), F.lit(0)).alias("test_normal"),
+        F.coalesce("anomalies", F.lit(0)).alias("test_anomalous"), "auc", "recall", "false_alarms")
+
+
 def assemble_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """One standardised sequence per labelled job and node from its telemetry."""
     t = Tables(spark, folder)
