@@ -23,13 +23,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.arrays import HashArrays, array_folder, signed
+from jobscope.llm.arrays import HashArrays, array_folder, shard_bits, signed
 from jobscope.llm.words import Words, slices, split_words, windows
 from jobscope.session import ship_package
 
 LAST = np.iinfo(np.int64).max
 #: Windows that a task combines before it hands them to the shuffle.
 COMBINE = 2_000_000
+#: About how many bytes of text there are for each window that is looked at.
+WINDOW_BYTES = 80
 
 
 def _chosen(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,7 +119,8 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     folder = array_folder(spark, "repeated-text")
-    bits = (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+    size_of_all = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max((int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length(), shard_bits(size_of_all // WINDOW_BYTES))
     half = HashArrays(os.path.join(folder, "half"), bits, {"first": "int64"})
     full = HashArrays(os.path.join(folder, "full"), bits, {"first": "int64"})
     if _repeated(docs, size, None, half):
