@@ -112,6 +112,13 @@ def test_another_width_than_the_model_has_is_refused():
         assemble_sequences(None, None, None, None, features=["core_load"])
 
 
+def test_readings_of_a_job_are_not_moved_again_once_attributed(spark, sf0001):
+    plan = C.assemble_sequences(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("window" in line for line in moved)
+    assert not any("slot" in line for line in moved)
+
+
 @pytest.fixture
 def donors(monkeypatch):
     """The donors of every set of synthetic series made in a test."""

@@ -147,3 +147,18 @@ def test_hourly_summary_matches_sql(spark, which, request):
     totals = got.groupBy("job_id", "node_id", "metric").agg(F.sum("samples").alias("samples"))
     summary = P.job_sensor_summary(spark, folder).select("job_id", "node_id", "metric", "samples")
     assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, summary.collect()))
+
+
+def test_gathered_readings_are_those_of_the_interval_join(spark):
+    hour = 3_600_000
+    readings = spark.createDataFrame([(i, i % 2, i * hour // 4) for i in range(200)], "seq int, node_id int, ms long")
+    runs = spark.createDataFrame([(j, j % 2, j * 5 * hour, (j * 5 + 7) * hour) for j in range(8)] + [(9, 1, hour, 30 * hour)],
+                                 "job_id int, node_id int, a long, b long")
+    events = readings.select("seq", "node_id", F.timestamp_millis("ms").alias("ts"))
+    intervals = runs.select("job_id", "node_id", F.timestamp_millis("a").alias("start_ts"), F.timestamp_millis("b").alias("end_ts"))
+    want = sorted((r.seq, r.job_id) for r in att.interval_join(events, intervals, ["node_id"]).collect())
+    for by in (None, ["seq"]):
+        got = att.gathered_join(events, intervals, ["node_id"], by)
+        assert sorted((r.seq, r.job_id) for r in got.collect()) == want
+    parts = att.gathered_join(events, intervals, ["node_id"]).select("job_id", F.spark_partition_id().alias("p")).distinct()
+    assert parts.count() == parts.select("job_id").distinct().count()
