@@ -162,3 +162,9 @@ def test_gathered_readings_are_those_of_the_interval_join(spark):
         assert sorted((r.seq, r.job_id) for r in got.collect()) == want
     parts = att.gathered_join(events, intervals, ["node_id"]).select("job_id", F.spark_partition_id().alias("p")).distinct()
     assert parts.count() == parts.select("job_id").distinct().count()
+
+
+def test_packed_values_are_those_attributed(spark, sf0001):
+    want = P.attributed(spark, sf0001).where("value IS NOT NULL").select("job_id", "metric", "value")
+    got = P.packed(spark, sf0001).select("job_id", "metric", F.explode("values").alias("value"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
