@@ -3,7 +3,8 @@
 A sketch cuts each group's distinct values into ranges of about equal length. The
 counts per range tell which one holds the wanted rank, and only that range is put
 in order. So a group with billions of values is never sorted whole, and equal
-values are one row from the start.
+values are one row from the start. Groups of values that one task can hold are
+sorted there instead, which moves each value once.
 """
 
 from __future__ import annotations
@@ -13,9 +14,33 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobscope.operators.common import small_side
+
 #: Ranges that the distinct values of a group are cut into.
 RANGES = 64
 
+#: Most values of a group that are sorted in one task.
+GROUP_VALUES = 1_000_000
+
+
+def _rank(n: str, f: Fraction) -> str:
+    return f"({n} * {f.numerator} + {f.denominator - 1}) DIV {f.denominator}"
+
+
+def packed_quantiles(rows: DataFrame, keys: list[str], values: str, wanted: dict[str, Fraction],
+                     most: int = GROUP_VALUES) -> DataFrame:
+    """:func:`exact_quantiles` of arrays of ``values``, of which a group may have several.
+
+    Groups of up to ``most`` values are sorted whole, larger ones by ranges. ``keys`` are never null.
+    """
+    sizes = rows.groupBy(*keys).agg(F.sum(F.size(values)).alias("n"))
+    large = small_side(sizes.where(F.col("n") > most).select(*keys))
+    whole = (rows.join(large, keys, "left_anti").groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list(values))).alias("_v"))
+             .withColumn("n", F.size("_v").cast("long")))
+    found = whole.select(*keys, "n", *[F.expr(f"element_at(_v, CAST({_rank('n', f)} AS INT))").alias(name) for name, f in wanted.items()])
+    rest = rows.join(large, keys, "left_semi").select(*keys, F.explode(values).alias("_value"))
+    return found.unionByName(exact_quantiles(rest, keys, "_value", wanted))
+
 
 def exact_quantiles(rows: DataFrame, keys: list[str], value: str, wanted: dict[str, Fraction], ranges: int = RANGES) -> DataFrame:
     """Per group: ``n``, its values that are not null, and each of the ``wanted`` quantiles.
@@ -33,8 +58,7 @@ def exact_quantiles(rows: DataFrame, keys: list[str], value: str, wanted: dict[s
     placed = (counts.join(cuts.select(*named, "cuts", "n"), same).drop(*[f"_{k}" for k in keys])
               .withColumn("range", F.size(F.filter("cuts", lambda cut: cut < F.col("v")))).drop("cuts"))
     earlier = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = F.array(*[F.struct(F.lit(name).alias("name"), F.expr(
-        f"(n * {f.numerator} + {f.denominator - 1}) DIV {f.denominator}").alias("rank")) for name, f in wanted.items()])
+    ranks = F.array(*[F.struct(F.lit(name).alias("name"), F.expr(_rank("n", f)).alias("rank")) for name, f in wanted.items()])
     holding = (placed.groupBy(*keys, "range").agg(F.sum("c").alias("held"), F.max("n").alias("n"))
                .withColumn("before", F.coalesce(F.sum("held").over(earlier), F.lit(0)))
                .select(*named, F.col("range").alias("_range"), "before", "held", F.explode(ranks).alias("q"))

@@ -10,7 +10,7 @@ import pytest
 
 from jobscope.operators.energy import job_energy
 from jobscope.operators.exposure import node_exposure
-from jobscope.operators.quantiles import exact_quantiles
+from jobscope.operators.quantiles import exact_quantiles, packed_quantiles
 from jobscope.operators.ranking import rank_features
 from jobscope.plans import jobs as JP
 from jobscope.plans import usage as U
@@ -85,3 +85,11 @@ def test_ranking_of_scaled_equal_and_one_sided_metrics(spark):
     assert got["m"].effect == pytest.approx(got["scaled"].effect) and got["m"].chosen
     assert (got["same"].effect, got["same"].chosen, got["same"].position) == (0, False, 3)
     assert (got["normal only"].effect, got["normal only"].position) == (None, 4) and "unread" not in got
+
+
+def test_packed_quantiles_are_exact_for_small_and_large_groups(spark):
+    rows = [("a", [3.0, 1.0]), ("a", [2.0, 2.0]), ("b", [float(v % 37) for v in range(90)]), ("b", [-1.0]), ("c", [5.0])]
+    packs = spark.createDataFrame(rows, "k string, vs array<double>")
+    got = packed_quantiles(packs, ["k"], "vs", {"p50": Fraction(1, 2), "p95": Fraction(19, 20)}, most=10).collect()
+    pooled = {k: sorted(v for key, vs in rows if key == k for v in vs) for k in "abc"}
+    assert {tuple(r) for r in got} == {(k, len(v), v[-(-len(v) // 2) - 1], v[-(-19 * len(v) // 20) - 1]) for k, v in pooled.items()}
