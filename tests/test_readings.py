@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobscope.operators import readings as R
 from jobscope.plans import readings as P
+from jobscope.sources.tables import Tables
 from tests.conftest import assert_same
 
 
@@ -64,3 +65,8 @@ def test_chunked_ranking_equals_plain_window(spark, sf001):
     w = Window.partitionBy(*R.CHANNEL).orderBy("epoch_ms", "seq")
     plain = r.select("seq", "metric", "node", "epoch_ms", (F.row_number().over(w) - 1).cast("bigint").alias("step"))
     assert small_chunks.exceptAll(plain).count() == 0 and plain.exceptAll(small_chunks).count() == 0
+
+
+def test_readings_are_deduplicated_without_sorting(spark, sf0001):
+    plan = R.round_and_dedupe(Tables(spark, sf0001).sensor_readings)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan and "Sort [" not in plan
