@@ -164,6 +164,16 @@ def test_gathered_readings_are_those_of_the_interval_join(spark):
     assert parts.count() == parts.select("job_id").distinct().count()
 
 
+def test_gathered_rows_get_as_many_partitions_as_they_fill(spark, monkeypatch):
+    monkeypatch.setattr(att, "TASK_ROWS", 100)
+    events = spark.range(60).select("id", F.lit(1).alias("node_id"), F.timestamp_seconds("id").alias("ts"))
+    intervals = spark.range(20).select(F.col("id").alias("job_id"), F.lit(1).alias("node_id"), F.timestamp_seconds(F.lit(0)).alias("start_ts"),
+                                       F.timestamp_seconds(F.lit(60)).alias("end_ts"))
+    got = att.gathered_join(events, intervals, ["node_id"])
+    assert got.count() == 1200
+    assert got.rdd.getNumPartitions() == 13
+
+
 def test_packed_values_are_those_attributed(spark, sf0001):
     want = P.attributed(spark, sf0001).where("value IS NOT NULL").select("job_id", "metric", "value")
     got = P.packed(spark, sf0001).select("job_id", "metric", F.explode("values").alias("value"))
