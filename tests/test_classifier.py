@@ -30,6 +30,14 @@ def test_gradients_match_finite_differences():
         assert (loss(w + e) - loss(w - e)) / 2e-6 == pytest.approx(g[i], abs=1e-7)
 
 
+def test_blocks_work_only_on_steps_that_reach_the_last():
+    cfg = tcn.Config(dropout=0.0)
+    x = np.random.default_rng(3).normal(size=(200, cfg.features))
+    _, (caches, last) = tcn.forward(tcn.unflatten(tcn.init_weights(cfg, 1), cfg), x, cfg, np.random.default_rng(0))
+    assert [len(c[0]) for c in caches] == [-(-200 // d) for d in cfg.dilations]
+    assert len(last) == 1
+
+
 def test_model_size():
     assert tcn.size(tcn.Config()) == 6641
 
