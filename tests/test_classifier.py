@@ -127,6 +127,12 @@ def test_readings_of_a_job_are_not_moved_again_once_attributed(spark, sf0001):
     assert not any("slot" in line for line in moved)
 
 
+def test_jobs_are_ranked_without_scoring_them_again(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(C, "trained_weights", lambda *_: tcn.init_weights(tcn.Config(), 1))
+    plan = C.job_anomaly_scores(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" not in plan
+
+
 @pytest.fixture
 def donors(monkeypatch):
     """The donors of every set of synthetic series made in a test."""
