@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from jobscope.functions.timeutil import local_date_of_millis
+from jobscope.functions.values import parse_value
 from jobscope.operators import rollup as R
+from jobscope.operators.readings import CHANNEL
 from jobscope.plans.jobs import PARSED_VALUE_SQL
 from jobscope.session import run_folder
 from jobscope.sources.tables import Tables
@@ -35,18 +36,16 @@ def load_history(spark: SparkSession, readings: DataFrame, out: str) -> None:
     changes nothing, and any split into loads ends in the same summaries.
     """
     kept, summed = os.path.join(out, "readings"), os.path.join(out, "summaries")
-    day = local_date_of_millis("epoch_ms")
-    load = readings.where(F.col("epoch_ms").isNotNull())
+    parsed = readings.select(*CHANNEL, "epoch_ms", "seq", parse_value("value").alias("value"))
+    load, touched = R.with_local_day(parsed)
     before = _newest(spark, kept)
     version = 0
     if before is not None:
         version = spark.read.parquet(kept).agg(F.max("version")).first()[0] + 1
-        touched = [r["day"] for r in load.select(day.alias("day")).distinct().collect()]
         load = load.unionByName(before.where(F.col("day").isin(touched)).select(*load.columns))
     target = os.path.join(kept, f"version={version}")
-    R.last_arrived(load).withColumn("day", day).hint("rebalance", "day").write.partitionBy("day").parquet(target)
-    current = spark.read.parquet(target).drop("day")
-    R.summaries(current).hint("rebalance", "day").write.partitionBy("day").parquet(os.path.join(summed, f"version={version}"))
+    R.last_arrived(load).hint("rebalance", "day").write.partitionBy("day").parquet(target)
+    R.summaries(spark.read.parquet(target)).hint("rebalance", "day").write.partitionBy("day").parquet(os.path.join(summed, f"version={version}"))
 
 
 def sensor_history(spark: SparkSession, out: str) -> DataFrame:

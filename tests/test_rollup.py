@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from jobscope.functions.values import parse_value
+from jobscope.operators import rollup as R
 from jobscope.plans import rollup as P
 from jobscope.sources.tables import read_table
 from tests.conftest import assert_same
@@ -34,3 +36,11 @@ def test_a_load_leaves_other_days_as_they_were(spark, sf0001, tmp_path):
     assert days == 1 and P.sensor_history(spark, out).where("min_value = -5").count() == 2
     assert P.sensor_history(spark, out).where("level = 'day'").agg(F.sum("readings")).first()[0] == readings.select(
         "node", "rate", "epoch_ms").distinct().count()
+
+
+def test_readings_are_summed_without_sorting_them(spark, sf0001):
+    parsed = read_table(spark, sf0001, "sensor_readings").withColumn("value", parse_value("value"))
+    load, days = R.with_local_day(parsed)
+    assert days
+    for step in (R.last_arrived(load), R.summaries(load)):
+        assert "SortAggregate" not in step._jdf.queryExecution().executedPlan().toString()
