@@ -133,3 +133,21 @@ def test_readings_behind_those_of_a_later_day_are_late(spark):
     rows = spark.createDataFrame([(1, 0), (2, day), (3, 0), (4, 2 * day), (5, day), (6, None), (7, 2 * day)], "seq long, epoch_ms long")
     prompt, late = R.split_by_arrival(rows)
     assert sorted(r.seq for r in late.collect()) == [3, 5] and prompt.count() == 5
+
+
+def test_grid_sorts_only_numbered_points(spark, sf0001):
+    """Text keys are neither gathered nor sorted: a channel's points travel under its number."""
+    plan = P.align_to_grid(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan
+    sorts = [line for line in plan.splitlines() if " Sort " in line or "- Sort [" in line]
+    assert sorts and not any("metric" in line for line in sorts)
+
+
+def test_a_channel_without_readings_fills_its_days(spark):
+    days = spark.createDataFrame([(dt.date(2024, 1, 1), 3), (dt.date(2024, 1, 2), 2)], "day date, slots int")
+    keys = G.numbered(spark.createDataFrame([("a",), ("b",), (None,)], "name string"), ["name"])
+    points = keys.where("name = 'a'").select("key", F.lit(dt.date(2024, 1, 1)).alias("day"), F.lit(1).alias("slot"), F.lit(5.0).alias("value"))
+    rows = [tuple(r) for r in G.expand_to_grid(points, keys, days, "2024-01-01", "2024-01-02").select("name", "day", "slot", "value").collect()]
+    grid = [(dt.date(2024, 1, 1), s) for s in range(3)] + [(dt.date(2024, 1, 2), s) for s in range(2)]
+    assert set(rows) == {(n, d, s, 5.0 if (n, d.day, s) == ("a", 1, 1) else None) for n in ("a", "b", None) for d, s in grid}
+    assert len(rows) == 15

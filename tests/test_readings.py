@@ -70,3 +70,10 @@ def test_chunked_ranking_equals_plain_window(spark, sf001):
 def test_readings_are_deduplicated_without_sorting(spark, sf0001):
     plan = R.round_and_dedupe(Tables(spark, sf0001).sensor_readings)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan and "Sort [" not in plan
+
+
+def test_days_are_found_without_the_local_time_of_each_reading(spark, sf0001):
+    found = R.local_day_bounds(Tables(spark, sf0001).sensor_readings, "2024-03-30", "2024-04-01").select("day", "readings")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    scanned = plan[plan.rindex("HashAggregate"):]  # all that is done to each reading
+    assert "epoch_ms" in scanned and "convert_timezone" not in scanned
