@@ -151,3 +151,14 @@ def test_a_channel_without_readings_fills_its_days(spark):
     grid = [(dt.date(2024, 1, 1), s) for s in range(3)] + [(dt.date(2024, 1, 2), s) for s in range(2)]
     assert set(rows) == {(n, d, s, 5.0 if (n, d.day, s) == ("a", 1, 1) else None) for n in ("a", "b", None) for d, s in grid}
     assert len(rows) == 15
+
+
+def test_a_day_has_columns_for_features_known_by_then(spark, tmp_path):
+    days = spark.createDataFrame([(dt.date(2024, 1, d), 2) for d in (1, 2)], "day date, slots int")
+    known = spark.createDataFrame([(dt.date(2024, 1, 1), 1, 0, "early", 1.0), (dt.date(2024, 1, 2), 1, 1, "late", 2.0)],
+                                  "day date, node_id long, slot int, feature string, value double")
+    edged = G.points_with_edges(known, known.select("node_id", "feature"), days)
+    written = P.write_daily_matrices(edged, days, str(tmp_path))
+    assert [(day.day, features) for day, _, features in written] == [(1, ["early"]), (2, ["early", "late"])]
+    got = P.read_daily_matrices(spark, written).orderBy("day", "slot").select("early", "late").collect()
+    assert [tuple(r) for r in got] == [(1.0, None), (1.0, None), (1.0, None), (1.0, 2.0)]
