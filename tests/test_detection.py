@@ -40,3 +40,8 @@ def test_both_trainings_are_tested_alike(spark, sf01, tmp_path):
     assert real.synthetic == 0 and mixed.train_anomalous == real.train_anomalous + mixed.synthetic == C.TRAINING_ANOMALIES
     scores = spark.read.parquet(str(tmp_path / "scores"))
     assert scores.count() == 2 * (real.test_normal + real.test_anomalous)
+
+
+def test_series_are_parsed_once_before_they_are_split(spark, sf0001):
+    plan = C.real_split(spark, sf0001)._jdf.queryExecution().toString()
+    assert "from_json" not in plan
