@@ -201,3 +201,9 @@ def test_synthetic_series_are_as_many_as_asked_for_and_not_empty(spark):
     made = C._synthetic(spark.createDataFrame(donors, schema), 40, 0).collect()
     assert len(made) == 40 and all(r.points for r in made)
     assert C._synthetic(spark.createDataFrame(donors[:2], schema), 5, 0).count() <= 5
+
+
+def test_series_of_one_partition_are_dealt_out_for_scoring(spark):
+    series = spark.range(3 * TR.MIN_SHARD_SERIES).withColumnRenamed("id", "key").coalesce(1)
+    dealt = TR.dealt_out(series)
+    assert dealt.rdd.getNumPartitions() == 4 and dealt.count() == series.count()
