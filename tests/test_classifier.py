@@ -207,3 +207,16 @@ def test_series_of_one_partition_are_dealt_out_for_scoring(spark):
     series = spark.range(3 * TR.MIN_SHARD_SERIES).withColumnRenamed("id", "key").coalesce(1)
     dealt = TR.dealt_out(series)
     assert dealt.rdd.getNumPartitions() == 4 and dealt.count() == series.count()
+
+
+def test_the_study_splits_series_that_are_parsed_already(spark, sf0001, monkeypatch, tmp_path):
+    plans = []
+
+    def ranked_series(series, *_):
+        plans.append(series._jdf.queryExecution().toString())
+        raise InterruptedError
+
+    monkeypatch.setattr(C.D, "shuffle_and_cap", ranked_series)
+    with pytest.raises(InterruptedError):
+        C.run_study(spark, sf0001, 1, str(tmp_path))
+    assert plans and "from_json" not in plans[0]
