@@ -162,3 +162,19 @@ def test_a_day_has_columns_for_features_known_by_then(spark, tmp_path):
     assert [(day.day, features) for day, _, features in written] == [(1, ["early"]), (2, ["early", "late"])]
     got = P.read_daily_matrices(spark, written).orderBy("day", "slot").select("early", "late").collect()
     assert [tuple(r) for r in got] == [(1.0, None), (1.0, None), (1.0, None), (1.0, 2.0)]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_wide_matrix_is_filled_without_a_row_per_cell(spark):
+    days = spark.createDataFrame([(dt.date(2024, 1, d), 4) for d in (1, 2, 3)], "day date, slots int")
+    known = spark.createDataFrame([(dt.date(2024, 1, 1), 1, 2, "a", 1.0), (dt.date(2024, 1, 3), 1, 1, "a", 8.0), (dt.date(2024, 1, 2), 1, 0, "b", 5.0),
+                                   (dt.date(2024, 1, 2), 2, 3, "b", 6.0)], "day date, node_id long, slot int, feature string, value double")
+    edged = G.points_with_edges(known, known.select("node_id", "feature"), days)
+    wide = G.filled_matrix(edged, days, ["a", "b"])
+    assert "Explode" not in _plan(wide) and "explode(sequence" not in _plan(wide)
+    want = G.pivot_features(G.fill_between(edged, days), ["a", "b"])
+    assert wide.columns == want.columns
+    assert {tuple(r) for r in wide.collect()} == {tuple(r) for r in want.collect()} and wide.count() == want.count() == 24
