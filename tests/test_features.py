@@ -178,3 +178,8 @@ def test_the_wide_matrix_is_filled_without_a_row_per_cell(spark):
     want = G.pivot_features(G.fill_between(edged, days), ["a", "b"])
     assert wide.columns == want.columns
     assert {tuple(r) for r in wide.collect()} == {tuple(r) for r in want.collect()} and wide.count() == want.count() == 24
+
+
+def test_completing_cells_sorts_none_of_them(spark):
+    cells = spark.createDataFrame([], "day date, node_id long, slot int, feature string, value double")
+    assert "SortAggregate" not in _plan(G.complete_cells(cells, cells))
