@@ -183,3 +183,7 @@ def test_the_wide_matrix_is_filled_without_a_row_per_cell(spark):
 def test_completing_cells_sorts_none_of_them(spark):
     cells = spark.createDataFrame([], "day date, node_id long, slot int, feature string, value double")
     assert "SortAggregate" not in _plan(G.complete_cells(cells, cells))
+
+
+def test_combined_matrix_reads_the_readings_once(spark, sf0001):
+    assert "sensor_readings" not in P.combined_matrix(spark, sf0001)._jdf.queryExecution().toString()
