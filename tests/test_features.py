@@ -168,6 +168,25 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_only_numbers_of_readings_are_shuffled(spark, sf0001):
+    moved = [line for line in _plan(P.grid_inputs(spark, sf0001).points).splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("metric" in line for line in moved)
+
+
+def test_names_padded_in_different_ways_are_channels_of_their_own(spark):
+    days = spark.createDataFrame([(dt.date(2024, 1, 1), dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2))],
+                                 "day date, day_start timestamp, day_end timestamp")
+    start = days.select(F.unix_millis("day_start")).first()[0]
+    sources = spark.createDataFrame([(5, "7", "m", None, None, None, None)],
+                                    "source long, node_key string, metric string, cmp string, occ string, id string, rate string")
+    rows = [(1, "node07", 0, "1"), (2, "node07", 100, "2"), (3, "node7", 0, "3"), (4, "node08", 0, "4"), (5, "node07", 10_000, "1e999"),
+            (6, "node07", 5_000, "6")]
+    readings = spark.createDataFrame([(seq, "m", start + ms, node, None, None, None, None, value) for seq, node, ms, value in rows],
+                                     "seq long, metric string, epoch_ms long, node string, cmp string, occ string, id string, rate string, value string")
+    got = {(r.source, r.slot, r.value) for r in G.on_grid_points(readings, sources, days).collect()}
+    assert got == {(5, 0, 2.0), (5, 0, 3.0), (5, 1, None)}
+
+
 def test_the_wide_matrix_is_filled_without_a_row_per_cell(spark):
     days = spark.createDataFrame([(dt.date(2024, 1, d), 4) for d in (1, 2, 3)], "day date, slots int")
     known = spark.createDataFrame([(dt.date(2024, 1, 1), 1, 2, "a", 1.0), (dt.date(2024, 1, 3), 1, 1, "a", 8.0), (dt.date(2024, 1, 2), 1, 0, "b", 5.0),
