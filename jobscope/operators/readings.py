reading_quality_report: flag late and repeated readings from one shuffle

Symptom: the quality job wrote far more shuffle data than it reads, as every full reading was shuffled three times.
Evidence: late readings were found in one grouping, repeated ones in another, and channel names travelled twice in each row; 94 MB shuffled for 910,000 readings.
Fix: go through each channel backwards in time, so that one order gives both flags; a small row per six hours stands for all newer readings and replaces a join.
Effect: at 1 GB of input CPU 1159 -> 922 s, shuffle 8.55 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 738 -> 671 MB; at 6 GB of input CPU 5666 -> 3998 s, shuffle 51.58 -> 27.72 GB, spill 7.54 -> 0.00 GB, read 9.51 -> 9.51 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 1410 -> 570 MB; with hot keys, at 1 GB of input CPU 1223 -> 820 s, shuffle 8.55 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 738 -> 671 MB.

@@ -140,35 +140,36 @@ def unparsable_reason(value: str | Column) -> Column:
 
 
 def quality_flags(readings: DataFrame, span_start: str, span_stop: str, zone: str = DEFAULT_ZONE,
-                  chunk_rows: int = 1 << 20) -> DataFrame:
+                  chunk_ms: int = 6 * 3600 * 1000) -> DataFrame:
     """Each reading with its local ``day`` and quality flags.
 
     - ``repeated``: an earlier-arrived reading of the same channel has the same epoch_ms.
     - ``late``: an earlier-arrived reading of the same channel has a larger epoch_ms.
     - ``out_of_span``: epoch_ms outside the local span ``[span_start, span_stop)``.
 
-    Lateness needs the running maximum of epoch_ms in arrival order per channel.
-    One channel may hold a large share of all readings, so arrival order is cut
-    into ``chunk_rows`` ranges of seq: each chunk's maximum comes from a small
-    aggregate, and the running maximum inside a chunk is a window over that
-    chunk only.
+    A channel is gone through backwards in time: a reading is late if any before it
+    there has a lower seq, and repeated if the next has the same time. So one order of the
+    readings gives both flags. One channel may hold a large share of all readings, so it is
+    cut into ranges of ``chunk_ms``. Each starts with a row for all newer ones, which
+    holds their lowest seq and comes from a small aggregate.
     """
     lo = F.unix_millis(local_midnight(F.lit(span_start).cast("date"), zone))
     hi = F.unix_millis(local_midnight(F.lit(span_stop).cast("date"), zone))
-    base = chunked(readings, CHANNEL, F.floor(F.col("seq") / F.lit(chunk_rows)))
-    chunk_max = base.groupBy("_group").agg(F.max("epoch_ms").alias("_cmax"))
-    before = chunk_max.select(F.col("_group").alias("_of"), F.max("_cmax").over(earlier_chunks(CHANNEL)).alias("_before"))
-    flagged = base.join(before, F.col("_group") == F.col("_of"))
-    win = Window.partitionBy("_group").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    prior_max = F.greatest(F.max("epoch_ms").over(win), F.col("_before"))
-    rep = Window.partitionBy(*CHANNEL, "epoch_ms").orderBy("seq")
-    return (flagged
-            .withColumn("day", local_date(millis_to_ts("epoch_ms"), zone))
-            .withColumn("late", F.coalesce(prior_max > F.col("epoch_ms"), F.lit(False)))
-            .withColumn("repeated", F.row_number().over(rep) > 1)
-            .withColumn("out_of_span", (F.col("epoch_ms") < lo) | (F.col("epoch_ms") >= hi))
-            .withColumn("reason", unparsable_reason("value"))
-            .drop("_group", "_of", "_before"))
+    # The names of a channel travel in the group alone.
+    base = chunked(readings, CHANNEL, F.floor(-F.col("epoch_ms") / F.lit(chunk_ms))).drop(*CHANNEL)
+    lowest = base.groupBy("_group").agg(F.min(F.when(F.col("epoch_ms").isNotNull(), F.col("seq"))).alias("_seq"))
+    newer = (lowest.select("_group", F.min("_seq").over(earlier_chunks(CHANNEL)).alias("seq"), F.lit(True).alias("_newer"))
+             .where(F.col("seq").isNotNull()))
+    backwards = Window.partitionBy("_group").orderBy(F.desc("_newer"), F.desc("epoch_ms"), F.desc("seq"))
+    before = F.min("seq").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    next_time, next_seq = (F.lead(c).over(backwards) for c in ("epoch_ms", "seq"))  # the end of a chunk has no next seq
+    flagged = base.unionByName(newer, allowMissingColumns=True).withColumns({
+        "late": F.coalesce(before < F.col("seq"), F.lit(False)),
+        "repeated": next_seq.isNotNull() & next_time.eqNullSafe(F.col("epoch_ms"))})
+    return flagged.where(F.col("_newer").isNull()).select(
+        *[F.col(f"_group.{c}").alias(c) if c in CHANNEL else F.col(c) for c in readings.columns],
+        local_date(millis_to_ts("epoch_ms"), zone).alias("day"), "late", "repeated",
+        ((F.col("epoch_ms") < lo) | (F.col("epoch_ms") >= hi)).alias("out_of_span"), unparsable_reason("value").alias("reason"))
 
 
 def quality_report(flagged: DataFrame) -> DataFrame:

@@ -32,6 +32,32 @@ def test_quality_writes_quarantine_and_valid(spark, sf0001):
     assert q.count() and v.count() and q.where(F.col("reason").isNull()).count() == 0
 
 
+RAW = ("seq long, metric string, epoch_ms long, node string, cmp string, occ string, id string, rate string, value string")
+
+
+def test_late_and_repeated_readings_are_flagged_across_chunks(spark):
+    rows = [(seq, "m", ms, node, None, occ, None, None, value) for seq, ms, node, occ, value in [
+        (1, 5_000, "node1", "0", "1"), (2, 95_000, "node1", "0", "n/a"), (3, 5_000, "node1", "0", "2"), (4, 94_000, "node1", "0", " "),
+        (5, 95_000, "node1", "0", "3"), (6, 99_000, "node1", "0", "4"), (7, 1_000, "node1", None, "5"), (8, 1_000, "node1", None, None),
+        (9, None, "node1", "0", "6"), (10, None, "node1", "0", "7"), (11, 98_000, "node1", "0", "8"), (11, 98_000, "node1", "0", "8"),
+        (12, 500, None, "0", "9"), (13, 400, None, "0", "9")]]
+    flagged = R.quality_flags(spark.createDataFrame(rows, RAW), "1970-01-01", "1970-01-02", chunk_ms=10_000)
+    got = flagged.select("seq", "late", "repeated", "reason").collect()
+    assert len(got) == len(rows)
+    assert sorted(r.seq for r in got if r.late) == [3, 4, 11, 11, 13]
+    assert sorted(r.seq for r in got if r.repeated) == [3, 5, 8, 10, 11]
+    assert {r.seq: r.reason for r in got if r.reason} == {2: "not_a_number", 4: "empty", 8: "null"}
+    assert sorted(map(repr, flagged.select(*[c.split()[0] for c in RAW.split(", ")]).collect())) == sorted(
+        map(repr, spark.createDataFrame(rows, RAW).collect()))
+
+
+def test_readings_are_shuffled_once_for_their_flags(spark):
+    flagged = R.quality_flags(spark.createDataFrame([], RAW), "2024-03-30", "2024-04-02")
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    with_values = plan[:plan.index("Union")]  # below are the readings and a small table of their channels' chunks
+    assert with_values.count("Exchange") == 1 and with_values.count("Sort [") == 1
+
+
 def test_rounding_halves_to_even(spark):
     ms = [2500, 2501, 7499, 7500, 12500, 12501]
     df = spark.createDataFrame([(i, "m", t, "node17", None, None, None, None, "1")
