@@ -206,3 +206,23 @@ def test_completing_cells_sorts_none_of_them(spark):
 
 def test_combined_matrix_reads_the_readings_once(spark, sf0001):
     assert "sensor_readings" not in P.combined_matrix(spark, sf0001)._jdf.queryExecution().toString()
+
+
+def test_a_day_is_filled_from_its_own_points_and_known_edges(spark, tmp_path):
+    days = spark.createDataFrame([(dt.date(2024, 1, d), 3) for d in (1, 2, 3)], "day date, slots int")
+    rows = [(dt.date(2024, 1, 1), 1, 2, "a", 1.0), (dt.date(2024, 1, 3), 1, 0, "a", 5.0), (dt.date(2024, 1, 2), 2, 1, "b", 7.0)]
+    spark.createDataFrame(rows, "day date, node_id long, slot int, feature string, value double").write.partitionBy("day").parquet(f"{tmp_path}/known")
+    points = spark.read.parquet(f"{tmp_path}/known")
+    keys = spark.createDataFrame([(1, "a"), (2, "b"), (2, "never")], "node_id long, feature string")
+    ends = G.day_ends(points, days)
+    edges = G.day_edges(ends, keys, days)
+    kept = spark.createDataFrame(edges.collect(), edges.schema)
+    edged = G.points_with_edges(points, keys, days, kept)
+    assert _plan(edged).count("FileScan") == 1
+    assert sorted(map(repr, edged.collect())) == sorted(map(repr, G.points_with_edges(points, keys, days).collect()))
+    written = P.write_daily_matrices(edged, days, f"{tmp_path}/kept", ends)
+    assert [(day.day, features) for day, _, features in written] == [(1, ["a"]), (2, ["a", "b"]), (3, ["a", "b"])]
+    again = P.write_daily_matrices(edged, days, f"{tmp_path}/again")
+    assert [w[::2] for w in written] == [w[::2] for w in again]
+    got = {(r.day.day, r.node_id, r.slot): (r.a, r.b) for r in P.read_daily_matrices(spark, written).collect()}
+    assert len(got) == 18 and got[2, 1, 2] == (4.0, None) and got[3, 2, 0] == (None, 7.0) and got[2, 2, 0] == (None, None)
